@@ -1,0 +1,27 @@
+"""Every query with reference SQL returns the same rows as DuckDB over the
+same tables (sf0.01)."""
+
+import pytest
+
+from mostrador import jobs
+from mostrador.plans.sql import available, reference_sql
+
+from .compare import assert_same_rows, duck_over
+
+ORDERED = {"monthly_sales_trend", "top_products_by_margin"}
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return duck_over(sf001)
+
+
+@pytest.mark.parametrize("name", available())
+def test_matches_reference_sql(spark, sf001, duck, name):
+    job = getattr(jobs, f"{name}_job")
+    df = job(spark, sf001)
+    got = df.collect()
+    want = duck.execute(reference_sql(name)).fetchall()
+    cols = [d[0] for d in duck.description]
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    assert_same_rows(got, want, ordered=name in ORDERED)
