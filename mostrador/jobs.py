@@ -13,9 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import customers as cust
+from .plans import mining, models, quality, refresh, sales
 from .plans import operations as ops
-from .plans import quality
-from .plans import sales
 from .plans.warehouse import Warehouse, holiday_calendar, product_average_cost
 from .session import scratch_path
 from .sources.tables import Sources
@@ -314,3 +313,59 @@ def deduplicate_source_rows_job(spark: SparkSession, folder: str, out: str | Non
 
 def warehouse_integrity_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.warehouse_integrity(warehouse(spark, folder).tables())
+
+
+# ------------------------------------------------------------ sketches and mining
+
+
+def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.approx_distinct_customers_by_month(Sources(spark, folder)["sales_orders"])
+
+
+def approx_delivery_days_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.approx_delivery_days_quantiles(warehouse(spark, folder).fact_dated())
+
+
+def approx_top_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.approx_top_products(Sources(spark, folder)["order_lines"])
+
+
+def basket_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.basket_pairs(warehouse(spark, folder).fact_sales)
+
+
+def frequent_itemsets_job(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.frequent_itemsets(warehouse(spark, folder).fact_sales)
+
+
+# ------------------------------------------------------------ models
+
+
+def demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return models.demand_forecast(warehouse(spark, folder).fact_dated())
+
+
+def delivery_days_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse(spark, folder)
+    _, city_map = cust.dim_location_parsed(wh.dim_customer)
+    return models.delivery_days_model(wh.fact_dated(), city_map)
+
+
+def repeat_purchase_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    return models.repeat_purchase_model(warehouse(spark, folder).fact_dated())
+
+
+def customer_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse(spark, folder)
+    return models.customer_segments(wh.fact_dated(), wh.dim_product)
+
+
+# ------------------------------------------------------------ refresh and export
+
+
+def refresh_warehouse_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return refresh.refresh_warehouse(spark, folder, _out(spark, "warehouse", out))
+
+
+def export_warehouse_csv_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return refresh.export_warehouse_csv(warehouse(spark, folder).tables(), _out(spark, "export", out))

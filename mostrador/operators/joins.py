@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast-hint ``df`` when its known row count is within the limit."""
+    return F.broadcast(df) if rows <= max_rows else df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Return ``df`` hinted for broadcast only when it holds at most ``max_rows`` rows.
 

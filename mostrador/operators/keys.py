@@ -3,10 +3,11 @@
 A global ``row_number()`` or ``rank()`` window moves every row into a
 single partition, and ``monotonically_increasing_id`` is neither dense nor
 stable.  The operators here range-partition the rows on the ordering
-columns, freeze that assignment with a reliable checkpoint (so a lost
-executor recomputes exactly the same partitions), compute running sums inside
+columns, compute running sums inside
 each range with a window partitioned by the range, and add the totals of the
-earlier ranges from a table holding one row per range.
+earlier ranges from a table holding one row per range.  The range
+assignment is written once to the shared checkpoint folder, so a lost
+executor recomputes exactly the same ranges.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .materialize import materialize
 
 
 def _columns(order_by: list[str | Column]) -> list[Column]:
@@ -35,12 +37,12 @@ def exclusive_prefix_sum(
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _columns(order_by)
-    ranged = (
+    ranged = materialize(
         df.withColumn("_weight", weight)
         .repartitionByRange(max(1, partitions), *cols)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+        .withColumn("_range", F.spark_partition_id()),
+        "ranges",
+    ).df
     # One row per range: bounded by the partition count, so broadcasting it is safe.
     offsets = (
         ranged.groupBy("_range")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import nfc_if_needed, squeeze_spaces, title_words
 from ..operators.keys import dense_keys
+from ..operators.materialize import materialize
 from ..session import checkpoint_dir
 from .warehouse import DEFAULT_COUNTRY, UNKNOWN_CITY
 
@@ -124,8 +125,8 @@ def customer_identity_components(customers: DataFrame) -> DataFrame:
     """
     checkpoint_dir(customers.sparkSession)
     ids = customers.select("customer_id").distinct()
-    edges = identity_keys(customers).checkpoint()
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
+    edges = materialize(identity_keys(customers), "identity_edges").df
+    labels = materialize(ids.select("customer_id", F.col("customer_id").alias("label")), "identity_labels").df
     while True:
         key_label = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_label, "key").groupBy("customer_id").agg(F.min("key_label").alias("cand"))
@@ -139,8 +140,8 @@ def customer_identity_components(customers: DataFrame) -> DataFrame:
                 F.col("a.customer_id").alias("customer_id"),
                 F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
             )
-            .checkpoint()
         )
+        jumped = materialize(jumped, "identity_labels").df
         changed = (
             jumped.alias("n")
             .join(labels.alias("o"), "customer_id")

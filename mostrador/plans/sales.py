@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
+from ..operators.materialize import materialize
 from ..operators.keys import rows_before
 
 
@@ -478,9 +479,9 @@ def customer_rfm(fact_dated: DataFrame, as_of: str = "2026-01-01", bands: int =
             F.count_distinct("order_id").alias("frequency"),
             F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
         )
-        .checkpoint()
     )
-    customers = per.count()
+    stored = materialize(per, "rfm")
+    per, customers = stored.df, stored.rows
     per = rows_before(per, "recency_days", ascending=False, out="w_r")
     per = rows_before(per, "frequency", ascending=True, out="w_f")
     per = rows_before(per, "monetary", ascending=True, out="w_m")

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_columns
-from ..operators.joins import bounded_broadcast
+from ..operators.joins import bounded_broadcast, broadcast_if_small
+from ..operators.materialize import Stored, materialize
 from ..operators.keys import dense_keys
 from ..session import checkpoint_dir
 from ..sources.tables import Sources
@@ -82,8 +83,8 @@ def dim_product(products: DataFrame, categories: DataFrame, suppliers: DataFrame
     cats = categories.select(F.col("category_id").alias("c_id"), F.col("name").alias("category_name"))
     sups = suppliers.select(F.col("supplier_id").alias("s_id"), F.col("name").alias("supplier_name"))
     return (
-        products.join(bounded_broadcast(cats), F.col("category_id") == F.col("c_id"), "left")
-        .join(bounded_broadcast(sups), F.col("supplier_id") == F.col("s_id"), "left")
+        products.join(cats, F.col("category_id") == F.col("c_id"), "left")
+        .join(sups, F.col("supplier_id") == F.col("s_id"), "left")
         .select(
             "product_id",
             "name",
@@ -209,7 +210,7 @@ def order_context(
     customer_location: DataFrame,
 ) -> DataFrame:
     """Order-grain attributes of the fact: keys, status and delivery."""
-    dates = bounded_broadcast(calendar.select(F.col("calendar_date").alias("order_date"), "date_id"))
+    dates = calendar.select(F.col("calendar_date").alias("order_date"), "date_id")
     return (
         sales_orders.join(first_delivery(shipments), "order_id", "left")
         .join(dates, "order_date", "left")
@@ -236,7 +237,7 @@ def sales_lines(order_lines: DataFrame, orders: DataFrame, costs: DataFrame, kee
     lines = order_lines.where(F.col("order_id").isNotNull()).select(
         "line_id", "order_id", "product_id", "quantity", "unit_price"
     )
-    cost = bounded_broadcast(costs.select("product_id", "avg_cost"))
+    cost = costs.select("product_id", "avg_cost")
     joined = (
         lines.join(orders, "order_id")
         .dropDuplicates(["order_id", "line_id"])
@@ -289,8 +290,12 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        # Small (one row per calendar day) and used by several joins: materialise once.
-        return dim_date(self.sources["sales_orders"], self.sources["shipments"]).checkpoint()
+        return dim_date(self.sources["sales_orders"], self.sources["shipments"])
+
+    def calendar_lookup(self) -> DataFrame:
+        # At most one row per calendar day of the data's span (a few thousand
+        # rows for decades), so it is broadcast without a runtime check.
+        return F.broadcast(self.dim_date)
 
     @cached_property
     def _location(self) -> tuple[DataFrame, DataFrame]:
@@ -305,22 +310,29 @@ class Warehouse:
         return self._location[1]
 
     @cached_property
+    def _average_cost(self) -> Stored:
+        # One row per purchased product, stored once with its row count.
+        return materialize(product_average_cost(self.sources["purchase_lines"]), "average_cost")
+
+    @property
     def average_cost(self) -> DataFrame:
-        # One row per purchased product: materialised so the size check is cheap.
-        return product_average_cost(self.sources["purchase_lines"]).checkpoint()
+        return self._average_cost.df
+
+    def cost_lookup(self) -> DataFrame:
+        return broadcast_if_small(self._average_cost.df, self._average_cost.rows)
 
     @cached_property
     def orders(self) -> DataFrame:
         s = self.sources
-        return order_context(s["sales_orders"], s["shipments"], self.dim_date, self.customer_location)
+        return order_context(s["sales_orders"], s["shipments"], self.calendar_lookup(), self.customer_location)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return sales_lines(self.sources["order_lines"], self.orders, self.average_cost)
+        return sales_lines(self.sources["order_lines"], self.orders, self.cost_lookup())
 
     @cached_property
     def fact_sales_with_line(self) -> DataFrame:
-        return sales_lines(self.sources["order_lines"], self.orders, self.average_cost, keep_line_id=True)
+        return sales_lines(self.sources["order_lines"], self.orders, self.cost_lookup(), keep_line_id=True)
 
     def fact_sales_with_ids(self) -> DataFrame:
         """The fact with its source line id and a dense serial id in line order."""
@@ -329,8 +341,7 @@ class Warehouse:
 
     def fact_dated(self) -> DataFrame:
         """Fact rows with a date key, widened with their calendar attributes."""
-        cal = bounded_broadcast(self.dim_date)
-        return self.fact_sales.where(F.col("date_id").isNotNull()).join(cal, "date_id")
+        return self.fact_sales.where(F.col("date_id").isNotNull()).join(self.calendar_lookup(), "date_id")
 
     def tables(self) -> dict[str, DataFrame]:
         return {
