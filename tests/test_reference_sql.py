@@ -1,5 +1,8 @@
 """Every query with reference SQL returns the same rows as DuckDB over the
-same tables (sf0.01)."""
+same tables, on the sf0.01 tables and on the small tables with NULLs,
+repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
@@ -9,18 +12,24 @@ from mostrador.plans.sql import available, reference_sql
 from .compare import assert_same_rows, duck_over
 
 ORDERED = {"monthly_sales_trend", "top_products_by_margin"}
+FOLDERS = ["sf0.01", "odd"]
+
+_duck = {}
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    return duck_over(sf001)
+def duck_for(folder):
+    if folder not in _duck:
+        _duck[folder] = duck_over(folder)
+    return _duck[folder]
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql(spark, sf001, duck, name):
-    job = getattr(jobs, f"{name}_job")
-    df = job(spark, sf001)
+def test_matches_reference_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    df = getattr(jobs, f"{name}_job")(spark, path)
     got = df.collect()
+    duck = duck_for(path)
     want = duck.execute(reference_sql(name)).fetchall()
     cols = [d[0] for d in duck.description]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
