@@ -29,6 +29,9 @@ from ..schemas import LOAD_LEVELS, MONEY_LIMIT, TABLES
 from .tables import conform, empty_table
 
 CORRUPT = "_corrupt_record"
+# Text no field holds: an unquoted empty field reads as this (then NULL),
+# while a quoted empty field stays an empty string.
+NULL_SENTINEL = "\u0000null\u0000"
 COMMITS = "_commits"
 
 
@@ -81,6 +84,8 @@ def read_delimited(spark: SparkSession, path: str, table: str, sep: str = ",", m
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("nullValue", NULL_SENTINEL)
+        .option("emptyValue", "")
         .option("multiLine", multiline)
         .option("encoding", "UTF-8")
         .csv(path)
