@@ -17,11 +17,34 @@ from .plans import mining, models, quality, refresh, sales
 from .plans import operations as ops
 from .plans.warehouse import Warehouse, holiday_calendar, product_average_cost
 from .session import scratch_path
-from .sources.tables import Sources
-
-
-def warehouse(spark: SparkSession, folder: str, optional: tuple[str, ...] = ()) -> Warehouse:
-    return Warehouse(Sources(spark, folder, optional))
+from .sources.files import fingerprint, path_exists
+from .sources.tables import Sources, table_path
+
+
+# Warehouses already built in this process, keyed by session and by the
+# identity (path, size, change time) of every source file they read.
+_BUILT: dict[tuple, Warehouse] = {}
+WAREHOUSE_SOURCES = [
+    "customers", "employees", "categories", "suppliers", "products",
+    "sales_orders", "order_lines", "shipments", "purchase_lines",
+]
+
+
+def _source_identity(spark: SparkSession, folder: str) -> tuple:
+    ids = []
+    for name in WAREHOUSE_SOURCES:
+        path = table_path(folder, name)
+        ids.append(fingerprint(spark, path) if path_exists(spark, path) else None)
+    return tuple(ids)
+
+
+def warehouse(spark: SparkSession, folder: str, optional: tuple[str, ...] = refresh.OPTIONAL_SOURCES) -> Warehouse:
+    """The star schema over ``folder``, stored once per session and reused by
+    later queries while the source files are unchanged."""
+    key = (spark.sparkContext.applicationId, folder, optional, _source_identity(spark, folder))
+    if key not in _BUILT:
+        _BUILT[key] = Warehouse(Sources(spark, folder, optional), stored=True)
+    return _BUILT[key]
 
 
 def _out(spark: SparkSession, job: str, out: str | None) -> str:

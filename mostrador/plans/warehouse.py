@@ -209,12 +209,16 @@ def order_context(
     calendar: DataFrame,
     customer_location: DataFrame,
 ) -> DataFrame:
-    """Order-grain attributes of the fact: keys, status and delivery."""
+    """Order-grain attributes of the fact: keys, status and delivery.
+
+    The customer-keyed location join runs first; the shipment join then
+    partitions the orders by ``order_id``, which the order-line join reuses.
+    """
     dates = calendar.select(F.col("calendar_date").alias("order_date"), "date_id")
     return (
-        sales_orders.join(first_delivery(shipments), "order_id", "left")
-        .join(dates, "order_date", "left")
+        sales_orders.join(dates, "order_date", "left")
         .join(customer_location, "customer_id", "left")
+        .join(first_delivery(shipments), "order_id", "left")
         .select(
             "order_id",
             "date_id",
@@ -270,9 +274,13 @@ def sales_lines(order_lines: DataFrame, orders: DataFrame, costs: DataFrame, kee
 class Warehouse:
     """The star schema over one set of operational tables, built lazily."""
 
-    def __init__(self, sources: Sources):
+    def __init__(self, sources: Sources, stored: bool = False):
+        """``stored=True`` writes the calendar and the fact once to the
+        checkpoint folder on first use, so many queries over one warehouse
+        scan stored tables instead of rebuilding them."""
         self.sources = sources
         self.spark = sources.spark
+        self.stored = stored
         checkpoint_dir(self.spark)
 
     @cached_property
@@ -290,7 +298,8 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dim_date(self.sources["sales_orders"], self.sources["shipments"])
+        cal = dim_date(self.sources["sales_orders"], self.sources["shipments"])
+        return materialize(cal, "dim_date").df if self.stored else cal
 
     def calendar_lookup(self) -> DataFrame:
         # At most one row per calendar day of the data's span (a few thousand
@@ -328,11 +337,14 @@ class Warehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
+        if self.stored:
+            return self.fact_sales_with_line.select(*FACT_COLUMNS)
         return sales_lines(self.sources["order_lines"], self.orders, self.cost_lookup())
 
     @cached_property
     def fact_sales_with_line(self) -> DataFrame:
-        return sales_lines(self.sources["order_lines"], self.orders, self.cost_lookup(), keep_line_id=True)
+        fact = sales_lines(self.sources["order_lines"], self.orders, self.cost_lookup(), keep_line_id=True)
+        return materialize(fact, "fact_sales").df if self.stored else fact
 
     def fact_sales_with_ids(self) -> DataFrame:
         """The fact with its source line id and a dense serial id in line order."""
