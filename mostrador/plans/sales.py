@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
 from ..operators.materialize import materialize
-from ..operators.keys import rows_before
+from ..operators.keys import exclusive_prefix_sum, rows_before
 
 
 def monthly_sales_trend(fact_dated: DataFrame) -> DataFrame:
@@ -329,8 +329,8 @@ def year_over_year_growth(monthly: DataFrame) -> DataFrame:
 def abc_product_classes(fact: DataFrame, a_limit: float = 0.8, b_limit: float = 0.95) -> DataFrame:
     """Classify products A, B or C by cumulative share of revenue.
 
-    One row per product with revenue; products come from a fixed catalogue,
-    so the ranking window runs over a catalogue-sized table.
+    Ranks and running revenue come from range-partitioned prefix sums, so
+    no step holds every product in one task.
     """
     per = (
         fact.where(F.col("product_id").isNotNull())
@@ -338,17 +338,19 @@ def abc_product_classes(fact: DataFrame, a_limit: float = 0.8, b_limit: float =
         .agg(F.sum("revenue").alias("revenue"))
         .where(F.col("revenue") > 0)
     )
-    order = Window.orderBy(F.desc("revenue"), F.asc("product_id"))
-    total = Window.partitionBy(F.lit(1))
-    ranked = (
-        per.withColumn("rank", F.row_number().over(order))
-        .withColumn("share", F.col("revenue") / F.sum("revenue").over(total))
-        .withColumn("cumulative_share", F.sum("share").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    before = F.col("cumulative_share") - F.col("share")
-    return ranked.withColumn(
-        "class",
-        F.when(before < a_limit, "A").when(before < b_limit, "B").otherwise("C"),
+    stored = materialize(per, "product_revenue")
+    total = stored.df.agg(F.sum("revenue")).collect()[0][0] or 0.0
+    order = [F.col("revenue").desc(), F.col("product_id").asc()]
+    ranked = exclusive_prefix_sum(stored.df, order, F.lit(1).cast("bigint"), "_before_rows")
+    ranked = exclusive_prefix_sum(ranked, order, F.col("revenue"), "_before_revenue")
+    before = F.col("_before_revenue") / F.lit(total)
+    return ranked.select(
+        "product_id",
+        "revenue",
+        (F.col("_before_rows") + 1).cast("int").alias("rank"),
+        (F.col("revenue") / F.lit(total)).alias("share"),
+        ((F.col("_before_revenue") + F.col("revenue")) / F.lit(total)).alias("cumulative_share"),
+        F.when(before < a_limit, "A").when(before < b_limit, "B").otherwise("C").alias("class"),
     )
 
 

@@ -71,13 +71,22 @@ def stream_fact_sales(
     are, stored once when the stream starts.
     """
     wh = Warehouse(Sources(spark, sources_folder))
-    orders = materialize(wh.orders, "order_context").df
+    # Stored in order-id ranges, sorted: a batch's order-id range is pushed to
+    # the Parquet scan, which skips row groups outside it.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders = materialize(
+        wh.orders.repartitionByRange(parts, "order_id").sortWithinPartitions("order_id"), "order_context"
+    ).df
     costs = wh.cost_lookup()
     table = AppendTable(spark, out, FACT_SCHEMA)
     lines = read_stream(spark, lines_path, "order_lines", files_per_batch).dropDuplicates(["line_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(sales_lines(batch, orders, costs, keep_line_id=True), batch_id)
+        batch = batch.persist()
+        lo, hi = batch.agg(F.min("order_id"), F.max("order_id")).collect()[0]
+        in_range = orders.where(F.col("order_id").between(lo, hi)) if lo is not None else orders.limit(0)
+        table.write_batch(sales_lines(batch, in_range, costs, keep_line_id=True), batch_id)
+        batch.unpersist()
 
     _run(lines.writeStream.foreachBatch(write), checkpoint, available_now)
     return table
