@@ -31,12 +31,12 @@ CENT = 0.01
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """Order lines with exact copies removed, partitioned by order id."""
-    return order_lines.repartition("order_id").dropDuplicates(["order_id", "line_id"])
+    return order_lines.repartition("order_id").distinct()
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """Payments once per payment id, partitioned by invoice id."""
-    return payments.repartition("invoice_id").dropDuplicates(["invoice_id", "payment_id"])
+    """Payments once per payment id (copies are exact), partitioned by invoice id."""
+    return payments.repartition("invoice_id").distinct()
 
 
 def invoice_reconciliation(invoices: DataFrame, order_lines: DataFrame) -> DataFrame:

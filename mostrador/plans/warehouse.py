@@ -242,11 +242,9 @@ def sales_lines(order_lines: DataFrame, orders: DataFrame, costs: DataFrame, kee
         "line_id", "order_id", "product_id", "quantity", "unit_price"
     )
     cost = costs.select("product_id", "avg_cost")
-    joined = (
-        lines.join(orders, "order_id")
-        .dropDuplicates(["order_id", "line_id"])
-        .join(cost, "product_id", "left")
-    )
+    # Repeated lines are exact copies: a hash-based distinct over the joined
+    # columns removes them and reuses the join's order_id partitioning.
+    joined = lines.join(orders, "order_id").distinct().join(cost, "product_id", "left")
     revenue = (F.col("quantity") * F.col("unit_price")).cast("double")
     unit_cost = F.coalesce(
         F.col("avg_cost"), F.col("unit_price") * F.lit(FALLBACK_COST_RATIO).cast("decimal(2,1)")
