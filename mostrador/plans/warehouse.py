@@ -117,10 +117,13 @@ def number_dates(dates: DataFrame) -> DataFrame:
     cheap.  With no date at all the calendar is the single fallback day.
     """
     spark = dates.sparkSession
-    fallback = spark.createDataFrame([(EMPTY_CALENDAR_DATE,)], "calendar_date date")
-    any_date = dates.select(F.lit(1).alias("_k")).limit(1)
-    dates = dates.unionByName(
-        fallback.withColumn("_k", F.lit(1)).join(any_date, "_k", "left_anti").drop("_k")
+    fallback = spark.createDataFrame([(EMPTY_CALENDAR_DATE, True)], "calendar_date date, _fallback boolean")
+    everything = Window.partitionBy()
+    dates = (
+        dates.withColumn("_fallback", F.lit(False))
+        .unionByName(fallback)
+        .withColumn("_real", F.max((~F.col("_fallback")).cast("int")).over(everything))
+        .where(~F.col("_fallback") | (F.col("_real") == 0))
     )
     d = F.col("calendar_date")
     return dates.withColumn(
@@ -283,7 +286,8 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dim_customer(self.sources["customers"])
+        customers = dim_customer(self.sources["customers"])
+        return materialize(customers, "dim_customer").df if self.stored else customers
 
     @cached_property
     def dim_employee(self) -> DataFrame:
