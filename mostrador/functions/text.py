@@ -36,7 +36,7 @@ def nfc(s: pd.Series) -> pd.Series:
 
 
 def nfc_if_needed(c: Column) -> Column:
-    """NFC, calling Python only for values that hold combining marks."""
+    """NFC; values without combining marks are kept as they are."""
     return F.when(c.rlike(r"\p{M}"), nfc(c)).otherwise(c)
 
 
