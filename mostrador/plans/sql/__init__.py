@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the warehouse queries return, used to test them.
 
-``reference_sql(name)`` gives one self-contained statement over the
+``expected_sql(name)`` gives one self-contained statement over the
 operational tables registered as views under their own names.
 """
 
@@ -18,7 +18,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     files = resources.files(__name__)
     body = (files / f"{name}.sql").read_text(encoding="utf-8")
     if body.lstrip().startswith("-- standalone"):
