@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,9 +35,22 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-def nfc_if_needed(c: Column) -> Column:
-    """NFC; values without combining marks are kept as they are."""
-    return F.when(c.rlike(r"\p{M}"), nfc(c)).otherwise(c)
+# Text made only of code points below U+0300 (Latin letters, precomposed
+# accents included) is already in NFC; anything else may change under it.
+MAY_CHANGE_UNDER_NFC = r"[^\x{0000}-\x{02FF}]"
+
+
+def with_nfc(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with ``column`` in Unicode NFC.
+
+    Only rows holding code points from U+0300 on (combining marks and the
+    like) go through the Python normaliser; all others keep their text on
+    the JVM side.
+    """
+    may_change = F.coalesce(F.col(column).rlike(MAY_CHANGE_UNDER_NFC), F.lit(False))
+    stable = df.where(~may_change)
+    changed = df.where(may_change).withColumn(column, nfc(F.col(column)))
+    return stable.unionByName(changed)
 
 
 def title_words(c: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import nfc_if_needed, squeeze_spaces, title_words
+from ..functions.text import squeeze_spaces, title_words, with_nfc
 from ..operators.keys import dense_keys
 from ..operators.materialize import materialize
 from ..session import checkpoint_dir
@@ -32,13 +32,13 @@ def phone_digits(c, keep: int | None = None, minimum: int = MIN_PHONE_DIGITS):
 
 
 def clean_text(c):
-    """NFC, trimmed, inner space runs made single; case kept."""
-    return squeeze_spaces(nfc_if_needed(c))
+    """Trimmed, inner space runs made single; case kept (apply ``with_nfc`` first)."""
+    return squeeze_spaces(c)
 
 
 def customer_contact_cleanup(customer_dim: DataFrame) -> DataFrame:
-    """Standardised email, phone digits and address text per customer."""
-    return customer_dim.select(
+    """Standardised email, phone digits and address text (NFC) per customer."""
+    return with_nfc(customer_dim, "address").select(
         "customer_id",
         clean_email(F.col("email")).alias("email_clean"),
         phone_digits(F.col("phone")).alias("phone_digits"),
@@ -56,7 +56,7 @@ def parse_addresses(customer_dim: DataFrame) -> DataFrame:
     """customer_id, city and province parsed from each customer's address."""
     body = F.element_at(F.split(clean_text(F.col("address")), NOTE_SEPARATORS, 2), 1)
     parts = F.split(body, ",")
-    return customer_dim.where(F.col("address").isNotNull()).select(
+    return with_nfc(customer_dim.where(F.col("address").isNotNull()), "address").select(
         "customer_id",
         F.when(F.size(parts) >= 2, _address_part(parts, 2)).alias("city"),
         F.when(F.size(parts) >= 3, _address_part(parts, 3)).alias("province"),

@@ -15,17 +15,16 @@ columns of the affected orders only.
 from __future__ import annotations
 
 import logging
-import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import broadcast_if_small
 from ..operators.materialize import materialize
 from ..sources.tables import Sources
+from ..sources.versioned import VersionedTable
 from .warehouse import DIM_DATE_COLUMNS, FACT_COLUMNS, Warehouse, first_delivery, number_dates
 
 log = logging.getLogger(__name__)
@@ -37,14 +36,20 @@ OPTIONAL_SOURCES = ("shipments", "purchase_lines")
 
 
 def write_table(df: DataFrame, path: str) -> int:
-    """Overwrite ``path`` with ``df`` and return the rows written."""
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    """Store ``df`` as the new current version of the table at ``path``."""
+    return VersionedTable(df.sparkSession, path).write(df)
+
+
+def read_table_version(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by ``write_table``."""
+    return VersionedTable(spark, path).current()
 
 
 def refresh_warehouse(spark: SparkSession, source_folder: str, target_folder: str) -> DataFrame:
-    """Rebuild and overwrite the warehouse; one (table, status, rows) row per table."""
+    """Rebuild and replace the warehouse tables; one (table, status, rows) row per table.
+
+    Each table under ``target_folder`` gets a new current version; an empty
+    result leaves the current version in place."""
     sources = Sources(spark, source_folder, optional=OPTIONAL_SOURCES)
     wh = Warehouse(sources)
     tables = wh.tables()
@@ -108,9 +113,11 @@ def export_warehouse_csv(tables: dict[str, DataFrame], target_folder: str) -> Da
     spark = next(iter(tables.values())).sparkSession
     frames = []
     for name in WAREHOUSE_TABLES:
-        path = f"{target_folder.rstrip('/')}/{name}"
-        export_lines(tables[name]).write.mode("overwrite").text(path)
-        frames.append(spark.read.text(path).select(F.lit(name).alias("table"), F.col("value").alias("line")))
+        version = VersionedTable(spark, f"{target_folder.rstrip('/')}/{name}")
+        version.write(export_lines(tables[name]), fmt="text")
+        frames.append(
+            spark.read.text(version.current_path()).select(F.lit(name).alias("table"), F.col("value").alias("line"))
+        )
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -142,19 +149,19 @@ def merge_late_shipments(spark: SparkSession, folder: str, late: DataFrame) -> D
     Idempotent: merging the same batch again leaves every stored table as
     it is.  Returns the merged fact.
     """
-    cal = spark.read.parquet(f"{folder}/dim_date")
-    fact = spark.read.parquet(f"{folder}/fact_sales")
-    first = spark.read.parquet(f"{folder}/first_shipment")
+    cal = read_table_version(spark, f"{folder}/dim_date")
+    fact = read_table_version(spark, f"{folder}/fact_sales")
+    first = read_table_version(spark, f"{folder}/first_shipment")
 
     # Calendar: every stored date plus the batch's dates, renumbered.
     batch_dates = late.select(F.explode(F.array("ship_date", "delivery_date")).alias("calendar_date"))
     dates = cal.select("calendar_date").unionByName(batch_dates).where(F.col("calendar_date").isNotNull()).distinct()
     new_cal = materialize(number_dates(dates), "dim_date").df
-    key_map = broadcast_if_small(
+    # One row per calendar day, so the key map is always small enough to broadcast.
+    key_map = F.broadcast(
         cal.select(F.col("date_id").alias("old_id"), "calendar_date")
         .join(new_cal.select("calendar_date", F.col("date_id").alias("new_id")), "calendar_date")
-        .select("old_id", "new_id"),
-        rows=10**6,
+        .select("old_id", "new_id")
     )
 
     # First shipment per order: the lowest shipment id over stored and late rows.
@@ -170,7 +177,7 @@ def merge_late_shipments(spark: SparkSession, folder: str, late: DataFrame) -> D
         "order_id", F.col("delivery_date").alias("new_delivery")
     )
 
-    order_dates = spark.read.parquet(f"{folder}/order_dates")
+    order_dates = read_table_version(spark, f"{folder}/order_dates")
     updates = changed.join(order_dates, "order_id").select(
         "order_id",
         "new_delivery",
@@ -195,7 +202,7 @@ def merge_late_shipments(spark: SparkSession, folder: str, late: DataFrame) -> D
     write_table(new_cal.select(DIM_DATE_COLUMNS), f"{folder}/dim_date")
     write_table(stored_fact, f"{folder}/fact_sales")
     write_table(merged_first, f"{folder}/first_shipment")
-    return spark.read.parquet(f"{folder}/fact_sales").select(FACT_COLUMNS)
+    return read_table_version(spark, f"{folder}/fact_sales").select(FACT_COLUMNS)
 
 
 def first_delivery_with_id(shipments: DataFrame) -> DataFrame:

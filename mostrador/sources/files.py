@@ -21,7 +21,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,9 +143,9 @@ class Store:
 
     def append(self, table: str, file_id: str, df: DataFrame) -> int:
         attempt = f"load={uuid.uuid4().hex}"
-        from ..plans.refresh import write_table
-
-        rows = write_table(df, f"{self.folder}/{table}/{attempt}")
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.folder}/{table}/{attempt}")
+        rows = int(obs.get["rows"])
         record = self.spark.createDataFrame(
             [(table, file_id, attempt, rows)], "table string, file_id string, folder string, rows bigint"
         )

@@ -74,7 +74,7 @@ def test_refresh_skips_empty_tables(spark, data_root, tmp_out):
     second = {r["table"]: (r["status"], r["rows"]) for r in refresh.refresh_warehouse(spark, empty_src, tmp_out).collect()}
     assert second["fact_sales"] == ("skipped", 0)
     assert second["dim_date"] == ("written", 1)
-    assert spark.read.parquet(f"{tmp_out}/fact_sales").count() == first["fact_sales"][1]
+    assert refresh.read_table_version(spark, f"{tmp_out}/fact_sales").count() == first["fact_sales"][1]
 
 
 def test_export_format(spark):
@@ -101,4 +101,4 @@ def test_late_shipment_merge_equals_rebuild(spark, data_root, tmp_out):
     merged = refresh.merge_late_shipments(spark, tmp_out, late)
     full = Warehouse(Sources(spark, folder))
     assert rows(merged) == rows(full.fact_sales)
-    assert rows(spark.read.parquet(f"{tmp_out}/dim_date")) == rows(full.dim_date)
+    assert rows(refresh.read_table_version(spark, f"{tmp_out}/dim_date")) == rows(full.dim_date)
