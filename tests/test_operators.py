@@ -24,6 +24,17 @@ def test_dense_keys_on_empty_input(spark):
     assert dense_keys(df, ["v"], "k").count() == 0
 
 
+def test_rows_before_distributed_path_matches(spark, monkeypatch):
+    from mostrador.operators import keys
+
+    monkeypatch.setattr(keys, "SMALL_TABLE_ROWS", 3)
+    values = [5, 5, 1, 9, 9, 9, 2, None, 7, 3, 3]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, v bigint")
+    got = {r["id"]: r["w"] for r in keys.rows_before(df, "v", True, "w").collect()}
+    present = [v for v in values if v is not None]
+    assert got == {i: (None if v is None else sum(1 for x in present if x < v)) for i, v in enumerate(values)}
+
+
 def test_rows_before_counts_strictly_smaller_and_larger(spark):
     rng = random.Random(5)
     # Heavy ties: one value holds a third of the rows.
