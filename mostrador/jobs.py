@@ -387,7 +387,7 @@ def customer_segments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_warehouse_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return refresh.refresh_warehouse(spark, folder, _out(spark, "warehouse", out))
+    return refresh.refresh_warehouse(spark, folder, _out(spark, "warehouse", out), built=warehouse(spark, folder))
 
 
 def export_warehouse_csv_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

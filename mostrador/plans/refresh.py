@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.concurrent import run_together
 from ..operators.materialize import materialize
 from ..sources.tables import Sources
 from ..sources.versioned import VersionedTable
@@ -45,21 +46,28 @@ def read_table_version(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, path).current()
 
 
-def refresh_warehouse(spark: SparkSession, source_folder: str, target_folder: str) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, source_folder: str, target_folder: str, built: Warehouse | None = None
+) -> DataFrame:
     """Rebuild and replace the warehouse tables; one (table, status, rows) row per table.
 
     Each table under ``target_folder`` gets a new current version; an empty
-    result leaves the current version in place."""
-    sources = Sources(spark, source_folder, optional=OPTIONAL_SOURCES)
-    wh = Warehouse(sources)
+    result leaves the current version in place.  ``built`` may pass a
+    warehouse already built over the same unchanged source files."""
+    wh = built or Warehouse(Sources(spark, source_folder, optional=OPTIONAL_SOURCES))
+    sources = wh.sources
     tables = wh.tables()
-    report = []
-    for name in WAREHOUSE_TABLES:
+
+    def replace(name: str) -> tuple[str, str, int]:
         df = tables[name]
         if df.isEmpty():
-            report.append((name, "skipped", 0))
-            continue
-        report.append((name, "written", write_table(df, f"{target_folder.rstrip('/')}/{name}")))
+            return (name, "skipped", 0)
+        return (name, "written", write_table(df, f"{target_folder.rstrip('/')}/{name}"))
+
+    # The dimensions are independent of each other and are written together;
+    # the fact, which refers to them, is written after all of them.
+    dims = [name for name in WAREHOUSE_TABLES if name != "fact_sales"]
+    report = run_together([lambda n=name: replace(n) for name in dims]) + [replace("fact_sales")]
     for missing in sources.missing:
         log.warning("source table %s is absent and was treated as empty", missing)
     return spark.createDataFrame(report, "table string, status string, rows bigint")
@@ -111,13 +119,13 @@ def export_lines(df: DataFrame) -> DataFrame:
 def export_warehouse_csv(tables: dict[str, DataFrame], target_folder: str) -> DataFrame:
     """Write each table as headerless text and return (table, line) rows read back."""
     spark = next(iter(tables.values())).sparkSession
-    frames = []
-    for name in WAREHOUSE_TABLES:
+
+    def dump(name: str) -> DataFrame:
         version = VersionedTable(spark, f"{target_folder.rstrip('/')}/{name}")
         version.write(export_lines(tables[name]), fmt="text")
-        frames.append(
-            spark.read.text(version.current_path()).select(F.lit(name).alias("table"), F.col("value").alias("line"))
-        )
+        return spark.read.text(version.current_path()).select(F.lit(name).alias("table"), F.col("value").alias("line"))
+
+    frames = run_together([lambda n=name: dump(n) for name in WAREHOUSE_TABLES])
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
