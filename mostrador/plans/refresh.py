@@ -26,7 +26,7 @@ from ..operators.concurrent import run_together
 from ..operators.materialize import materialize
 from ..sources.tables import Sources
 from ..sources.versioned import VersionedTable
-from .warehouse import DIM_DATE_COLUMNS, FACT_COLUMNS, Warehouse, first_delivery, number_dates
+from .warehouse import DIM_DATE_COLUMNS, FACT_COLUMNS, Warehouse, number_dates
 
 log = logging.getLogger(__name__)
 
@@ -228,5 +228,4 @@ __all__ = [
     "export_lines",
     "stored_state",
     "merge_late_shipments",
-    "first_delivery",
 ]

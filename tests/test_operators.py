@@ -3,8 +3,6 @@ single-machine answers, whatever the input partitioning."""
 
 import random
 
-from pyspark.sql import functions as F
-
 from mostrador.operators.keys import dense_keys, rows_before
 
 
@@ -67,4 +65,3 @@ def test_fact_ids_do_not_depend_on_partitioning(spark, sf001):
     assert ids == list(range(1, len(ids) + 1))
     lines = [y for _, y in a]
     assert lines == sorted(lines)
-    assert F is not None
