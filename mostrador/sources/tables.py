@@ -72,3 +72,33 @@ class Sources:
         for name, df in frames.items():
             src[name] = df
         return src
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    source_table: str | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    partitions: int = 1,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read an operational table over JDBC with the declared column types.
+
+    With ``partition_column`` and its bounds, Spark issues ``partitions``
+    range queries in parallel instead of one single-connection scan.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", source_table or table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(partitions))
+        )
+    df = reader.load()
+    return conform(df.select([F.col(c).alias(c.lower()) for c in df.columns]), table)
