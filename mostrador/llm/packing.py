@@ -101,7 +101,7 @@ def pack(
     documents: DataFrame,
     tokenizer_dir: str,
     capacity: int = 2048,
-    most_open: int = 512,
+    most_open: int = 4096,
     end_id: int = 0,
     with_ids: bool = False,
 ) -> DataFrame:
