@@ -59,6 +59,6 @@ def running_total(
     )
 
 
-def slices_for(rows: int, rows_per_slice: int = 20_000) -> int:
+def slices_for(rows: int, rows_per_slice: int = 2_000) -> int:
     """How many intervals keep about ``rows_per_slice`` rows of a uniform position in each."""
     return max(1, -(-rows // rows_per_slice))
