@@ -83,21 +83,18 @@ def host_verdicts(judged: DataFrame, host: str, failed: str, reject_rate: float)
         F.count("*").alias("host_docs"), F.sum(F.col(failed).cast("bigint")).alias("host_failed")
     )
     raw = F.col("host_failed") / F.col("host_docs")
-    prior = hosts.agg(
-        (F.sum("host_failed") / F.sum("host_docs")).alias("prior_rate"),
-        F.var_pop(raw).alias("spread"),
+    spread = hosts.agg(
+        F.sum("host_failed").alias("failed"),
+        F.sum("host_docs").alias("docs"),
+        F.var_pop(raw).alias("variance"),
         F.avg(1 / F.col("host_docs")).alias("noise"),
-    )
-    binomial = F.col("prior_rate") * (1 - F.col("prior_rate"))
-    between = F.col("spread") - binomial * F.col("noise")
-    weight = F.least(F.lit(1000.0), F.greatest(F.lit(2.0), F.when(between > 0, binomial / between - 1).otherwise(F.lit(1000.0))))
-    # The prior is a single row.
+    ).first()
+    rate = spread["failed"] / spread["docs"] if spread["docs"] else 0.0
+    binomial = rate * (1 - rate)
+    between = (spread["variance"] or 0.0) - binomial * (spread["noise"] or 0.0)
+    prior_docs = min(1000.0, max(2.0, binomial / between - 1)) if between > 0 else 1000.0
     return (
-        hosts.join(F.broadcast(prior.withColumn("prior_docs", weight)))
-        .withColumn(
-            "host_rate",
-            (F.col("host_failed") + F.col("prior_docs") * F.col("prior_rate")) / (F.col("host_docs") + F.col("prior_docs")),
-        )
+        hosts.withColumn("host_rate", (F.col("host_failed") + prior_docs * rate) / (F.col("host_docs") + prior_docs))
         .withColumn("host_rejected", F.col("host_rate") >= reject_rate)
         .select(host, "host_docs", "host_failed", "host_rate", "host_rejected")
     )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import disclosure, mixing, packing, quality, sharding, simhash, urls
+from . import disclosure, mixing, packing, phrases, quality, sharding, simhash, toxicity, urls
 from .common import read_corpus
 
 
@@ -85,3 +85,30 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     grouped = simhash.group_near_duplicates(read_corpus(spark, folder))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's phrase fingerprint, and how like it is to an edited copy and to the next text."""
+    return phrases.compare_with_next(read_corpus(spark, folder))
+
+
+def remainder(key, parts: int):
+    """The CRC-32 of an id's digits, modulo ``parts``: a lasting split of the documents."""
+    return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """Trained on the labelled documents that are not held out for testing."""
+    labels = read_corpus(spark, folder, "labels").where(remainder(F.col("doc_id"), 4) != 2).select("doc_id", "toxic")
+    return toxicity.fit(read_corpus(spark, folder).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be labelled toxic."""
+    scored = toxicity.score_texts(read_corpus(spark, folder).select("doc_id", "text"), toxicity_model(spark, folder))
+    return scored.select(
+        "doc_id",
+        (remainder(F.col("doc_id"), 4) == 2).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+    )

@@ -100,13 +100,12 @@ def judge_urls(
         F.count("*").alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("bad")
     )
     tree = template_tree(counts, depth, most_children, least_pages, deviation)
-    overall = tree.agg((F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
-    purity = (F.col("bad") + prior_pages * F.col("overall")) / (F.col("labelled") + prior_pages)
-    # The corpus's share is a single row.
+    corpus = tree.agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")).first()
+    overall = corpus["bad"] / corpus["labelled"] if corpus["labelled"] else 0.0
+    purity = (F.col("bad") + prior_pages * overall) / (F.col("labelled") + prior_pages)
     templates = (
         tree.groupBy("host", "template")
         .agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "bad")])
-        .join(F.broadcast(overall))
         .select("host", "template", purity.alias("purity"), (2 * F.col("labelled") >= F.col("pages")).alias("known"))
     )
     judged = tree.select("host", "segments", "template").join(templates, ["host", "template"])
