@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import disclosure, mixing, packing, phrases, quality, sharding, simhash, toxicity, urls
+from . import disclosure, language_model, mixing, packing, phrases, quality, sharding, simhash, toxicity, urls
 from .common import read_corpus
 
 
@@ -112,3 +112,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model trained on six sevenths of them."""
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    documents = read_corpus(spark, folder).withColumn("train", ~held_out)
+    return language_model.score_texts(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
