@@ -195,7 +195,7 @@ class Block:
                 self.seen[keys].astype(np.uint32).tobytes(),
             )
 
-    def scores(self, answers: list[dict], total: int, distinct: int, weight: float) -> list[np.ndarray]:
+    def scores(self, answers: list[dict], total: int, distinct: int, growth: float) -> list[np.ndarray]:
         """For each text: tokens, known tokens, the score by words alone, and the model's."""
         answers = sorted(answers, key=lambda a: a["shard"])
         count = np.zeros(len(self.words))
@@ -210,7 +210,8 @@ class Block:
             # The context is the shorter n-gram that ends one token earlier.
             context = np.maximum(np.append(0.0, shorter[:-1]), here)
             context[self.starts] = 0.0
-            chance = (here + weight * chance) / (context + weight)
+            unseen = np.maximum(context, 1.0) ** growth
+            chance = (here + unseen * chance) / (context + unseen)
             shorter = here
         summed = lambda values: np.add.reduceat(values, self.starts)
         return [self.lengths, summed((known > 0).astype(np.int64)), summed(np.log10(alone)), summed(np.log10(chance))]
@@ -286,15 +287,16 @@ def answer(asked: pa.Table) -> pa.Table:
 
 
 def score_texts(
-    documents: DataFrame, train: str = "train", order: int = 2, weight: float = 8.0, block_tokens: int = 2_000_000
+    documents: DataFrame, train: str = "train", order: int = 3, growth: float = 0.95, block_tokens: int = 2_000_000
 ) -> DataFrame:
     """Train on the documents whose ``train`` column is true and score all of them.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score.  A text's
     tokens are its words, with ASCII letters in lower case, and one end.  ``base_score``
     is its log10 probability by single words with one added to each count; ``score`` is
-    the n-gram model's, in which a context's successors are smoothed by ``weight``
-    occurrences spread like those after the next shorter context.
+    the n-gram model's.  A context seen c times is expected to have c ** ``growth``
+    different successors (Heaps' law), and as many occurrences are added to its own,
+    spread like those after the next shorter context.
 
     Null and blank texts are an end alone.  Repeated rows each count.  A null in
     ``train`` means false.  Without any training text all words are unknown.  An empty
@@ -336,7 +338,7 @@ def score_texts(
         for batch in batches:
             for row in range(batch.num_rows):
                 block = Block({c: batch[c][row].as_py() for c in ("tokens", "words", "lengths", "train")}, order, shards)
-                columns = block.scores(batch["answers"][row].as_py(), total, distinct, weight)
+                columns = block.scores(batch["answers"][row].as_py(), total, distinct, growth)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_ids"][row].values, *map(pa.array, columns)],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score"],
