@@ -287,7 +287,7 @@ def answer(asked: pa.Table) -> pa.Table:
 
 
 def score_texts(
-    documents: DataFrame, train: str = "train", order: int = 3, growth: float = 0.95, block_tokens: int = 2_000_000
+    documents: DataFrame, train: str = "train", order: int = 2, growth: float = 0.95, block_tokens: int = 1_500_000
 ) -> DataFrame:
     """Train on the documents whose ``train`` column is true and score all of them.
 
