@@ -13,7 +13,6 @@ A text is as toxic as its most toxic word.
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-START = 27  # stands before a word's first letter
-BASE = 28
+EDGE = 27  # stands before a word's first letter and after its last
+BASE = 36
 SPAN = 6  # letters that a subsequence may stretch over
 DECAY = 0.5  # what each skipped letter costs
 LONGEST = 24  # longer words are scored in overlapping pieces
@@ -36,13 +35,16 @@ SPELLED = re.compile(r" [^\W\d_](?: [^\W\d_]){2,}(?= |$)")
 
 
 def _letter_codes() -> np.ndarray:
-    """The code of each character: 1 to 26 for a Latin letter without its accents, else 0."""
+    """The code of each character: 1 to 26 for a plain Latin letter, above ``EDGE`` for one
+    with an accent, else 0."""
     codes = np.zeros(0x250, np.int32)
     for point in range(len(codes)):
-        letter = unicodedata.normalize("NFD", chr(point).lower())[0]
-        letter = {"ß": "s", "ø": "o", "æ": "a"}.get(letter, LOOKALIKES.get(letter, letter))
+        letter = LOOKALIKES.get(chr(point), chr(point).lower()[0])
         if "a" <= letter <= "z":
             codes[point] = ord(letter) - 96
+        elif letter.isalpha():
+            codes[point] = EDGE + 1 + ord(letter) % (BASE - EDGE - 1)
+    codes[ord("\n")] = EDGE
     return codes
 
 
@@ -55,13 +57,13 @@ def subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray,
 
     Each item has a row per word.  Characters that are no letters are left out first.
     """
-    points = np.frombuffer("\n".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
-    row = np.cumsum(points == 10)
+    points = np.frombuffer("".join(f"{w}\n" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    row = np.cumsum(points == 10) - (points == 10)
     code = np.where(points < len(CODES), CODES[np.minimum(points, len(CODES) - 1)], 0)
     row, code = row[code > 0], code[code > 0]
     at = np.arange(len(row)) - np.searchsorted(row, np.arange(len(words)))[row] + 1
-    letters = np.zeros((len(words), LONGEST + SPAN + 1), np.int32)
-    letters[:, 0] = START
+    letters = np.zeros((len(words), LONGEST + SPAN + 2), np.int32)
+    letters[:, 0] = EDGE
     letters[row, at] = code
     for steps in STEPS:
         parts = [letters[:, s : s + LONGEST] for s in steps]
@@ -245,7 +247,7 @@ def score_texts(documents: DataFrame, model: Model, kept_words: int = 400_000) -
     An empty table stays empty.
     """
     documents = documents.drop("toxicity")
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # a fixed 2.5 MB
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # a fixed 7 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
