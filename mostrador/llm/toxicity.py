@@ -131,7 +131,7 @@ def kernel_features(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarra
 
 
 def train_machine(
-    features: np.ndarray, toxic: np.ndarray, worth: np.ndarray, penalty: float = 1.0, rounds: int = 30
+    features: np.ndarray, toxic: np.ndarray, worth: np.ndarray, penalty: float = 0.1, rounds: int = 30
 ) -> np.ndarray:
     """Weights, then the offset, of a linear machine with squared hinge loss, by Newton's method.
 
@@ -171,7 +171,7 @@ def telling_words(toxic: list[list[str]], clean: list[list[str]]) -> Counter[str
     return Counter(w for words in toxic for w in words if begins([w]) & telling)
 
 
-def train(toxic: list[str], clean: list[str], landmarks: int = 300, negatives: int = 20_000, seed: int = 5) -> Model:
+def train(toxic: list[str], clean: list[str], landmarks: int = 400, negatives: int = 20_000, seed: int = 5) -> Model:
     """Train on texts; with nothing to learn from, every text gets the same low score."""
     rng = np.random.default_rng(seed)
     clean_of = lambda text: sorted({re.sub(r"^\W+|\W+$", "", w) for w in units(text)} - {""})
