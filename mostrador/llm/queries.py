@@ -99,8 +99,8 @@ def remainder(key, parts: int):
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
     """Trained on the labelled documents that are not held out for testing."""
-    labels = read_corpus(spark, folder, "labels").where(remainder(F.col("doc_id"), 4) != 2).select("doc_id", "toxic")
-    return toxicity.fit(read_corpus(spark, folder).select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_corpus(spark, folder, "labels").where(remainder(F.col("doc_id"), 4) != 2)
+    return toxicity.fit(read_corpus(spark, folder), labels)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.materialize import materialize
+from .common import uniform
+
 EDGE = 27  # stands before a word's first letter and after its last
 BASE = 36
 SPAN = 6  # letters that a subsequence may stretch over
@@ -174,7 +177,8 @@ def telling_words(toxic: list[list[str]], clean: list[list[str]]) -> Counter[str
 def train(toxic: list[str], clean: list[str], landmarks: int = 400, negatives: int = 20_000, seed: int = 5) -> Model:
     """Train on texts; with nothing to learn from, every text gets the same low score."""
     rng = np.random.default_rng(seed)
-    clean_of = lambda text: sorted({re.sub(r"^\W+|\W+$", "", w) for w in units(text)} - {""})
+    shared: dict[str, str] = {}  # one copy of each word
+    clean_of = lambda text: sorted(shared.setdefault(w, w) for w in {re.sub(r"^\W+|\W+$", "", w) for w in units(text)} - {""})
     bad, good = [clean_of(t) for t in toxic], [clean_of(t) for t in clean]
     found = telling_words(bad, good)
     positive = sorted(found)
@@ -225,18 +229,22 @@ def _fit_odds(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(max(w[0], 0.0)), float(w[1])
 
 
-def fit(labelled: DataFrame, most_toxic: int = 3000, most_clean: int = 8000) -> Model:
-    """Train on labelled texts (text, toxic 0 or 1).
+def fit(documents: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_clean: int = 4000) -> Model:
+    """Train on the documents (doc_id, text) that have labels (doc_id, toxic 0 or 1).
 
-    At most ``most_toxic`` and ``most_clean`` texts are used, drawn by a hash of the text;
-    rows without a text or a label are skipped.
+    About ``most_toxic`` and ``most_clean`` labelled documents are used, drawn by a hash
+    of the id, so the driver's share of the work is bounded.  Rows without an id, a text
+    or a label are skipped.
     """
-
-    def drawn(label: int, most: int) -> list[str]:
-        rows = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull()).select("text")
-        return [r["text"] for r in rows.orderBy(F.xxhash64("text"), "text").limit(most).collect()]
-
-    return train(drawn(1, most_toxic), drawn(0, most_clean))
+    labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
+    found = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    share = {kind: most / max(found.get(kind, 0), 1) for kind, most in ((1, most_toxic), (0, most_clean))}
+    drawn = uniform("doc_id") < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
+    # Stored, so that Spark knows it is small and leaves the texts where they are.
+    chosen = materialize(labels.where(drawn), "toxicity_sample").df
+    rows = documents.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("text", "toxic").collect()
+    texts = lambda kind: sorted(r["text"] for r in rows if r["toxic"] == kind)
+    return train(texts(1), texts(0))
 
 
 def score_texts(documents: DataFrame, model: Model, kept_words: int = 400_000) -> DataFrame:
