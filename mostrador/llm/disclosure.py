@@ -119,13 +119,9 @@ def revealing_words(
         .join(contexts, "entity")
     )
     pairs = materialize(pairs, "entity_words").df
-    candidates = materialize(pairs.select("word").distinct(), "candidate_words")
-    if candidates.rows == 0:
-        return pairs.select("entity", "word", F.lit("").alias("kind"))
     corpus_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
     spread = (
         documents.select(F.explode(corpus_words).alias("word"))
-        .join(candidates.df, "word", "left_semi")
         .groupBy("word")
         .agg(F.count("*").alias("n_word"))
     )
