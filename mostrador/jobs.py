@@ -38,7 +38,7 @@ def _source_identity(spark: SparkSession, folder: str) -> tuple:
     return tuple(ids)
 
 
-def warehouse(spark: SparkSession, folder: str, optional: tuple[str, ...] = refresh.OPTIONAL_SOURCES) -> Warehouse:
+def warehouse(spark: SparkSession, folder: str, optional: tuple[str, ...] = ()) -> Warehouse:
     """The star schema over ``folder``, stored once per session and reused by
     later queries while the source files are unchanged."""
     key = (spark.sparkContext.applicationId, folder, optional, _source_identity(spark, folder))
@@ -225,7 +225,7 @@ def order_value_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_tenure_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return sales.employee_tenure_sales(wh.fact_dated(), wh.dim_employee)
+    return sales.employee_tenure_sales(wh.fact_sales.join(wh.calendar_lookup(), "date_id", "left"), wh.dim_employee)
 
 
 def geographic_sales_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,7 +387,7 @@ def customer_segments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_warehouse_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return refresh.refresh_warehouse(spark, folder, _out(spark, "warehouse", out), built=warehouse(spark, folder))
+    return refresh.refresh_warehouse(spark, folder, _out(spark, "warehouse", out))
 
 
 def export_warehouse_csv_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

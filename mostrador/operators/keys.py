@@ -19,10 +19,6 @@ from ..session import checkpoint_dir
 from .materialize import materialize
 
 
-# Distinct values up to which a ranking runs as one window in one task.
-SMALL_TABLE_ROWS = 100_000
-
-
 def _columns(order_by: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
@@ -96,11 +92,5 @@ def rows_before(df: DataFrame, value: str, ascending: bool = True, out: str = "r
         df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n")), "value_counts"
     )
     order = F.col(value).asc() if ascending else F.col(value).desc()
-    if counts.rows <= SMALL_TABLE_ROWS:
-        # Few distinct values (checked during the write): one ordered window
-        # over them is cheap, and the result is small enough to broadcast.
-        before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.df.select(value, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(out))
-        return df.join(F.broadcast(ranked), value, "left")
     ranked = exclusive_prefix_sum(counts.df, [order], F.col("_n"), out).drop("_n")
     return df.join(ranked, value, "left")

@@ -240,12 +240,13 @@ def purchase_cost_trend(purchase_orders: DataFrame, purchase_lines: DataFrame) -
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("quantity").cast("bigint").alias("units"),
-            F.avg("unit_cost").cast("double").alias("avg_unit_cost"),
+            # Decimal division would cut the mean after a few places.
+            (F.sum("unit_cost").cast("double") / F.count(F.lit(1))).alias("avg_unit_cost"),
             F.sum(F.col("quantity") * F.col("unit_cost")).alias("_spend"),
         )
         .withColumn(
             "weighted_unit_cost",
-            (F.col("_spend") / F.nullif(F.col("units"), F.lit(0))).cast("double"),
+            F.col("_spend").cast("double") / F.nullif(F.col("units"), F.lit(0)),
         )
         .drop("_spend")
     )

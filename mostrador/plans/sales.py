@@ -456,7 +456,11 @@ def completed_years(start: str, end: str):
 
 
 def employee_tenure_sales(fact_dated: DataFrame, employees: DataFrame) -> DataFrame:
-    """Orders and revenue by the seller's completed years of service."""
+    """Orders and revenue by the seller's completed years of service.
+
+    Orders without a date, and sellers without a hire date, count under NULL, so
+    ``fact_dated`` should hold undated rows too.
+    """
     staff = bounded_broadcast(employees.select("employee_id", "hire_date"))
     return (
         fact_dated.join(staff, "employee_id")

@@ -99,7 +99,11 @@ def typed(raw: DataFrame, table: str) -> DataFrame:
     bad = []
     for c, t in spec.columns:
         target = T.DecimalType(38, 2) if isinstance(t, T.DecimalType) else t
-        value = F.col(c).try_cast(target) if not isinstance(t, T.StringType) else F.col(c)
+        text = F.col(c)
+        if isinstance(t, T.DateType):
+            # The cast alone also takes a bare year, or a date with text after it.
+            text = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text)
+        value = text.try_cast(target) if not isinstance(t, T.StringType) else text
         casts[c] = value
         if not isinstance(t, T.StringType):
             bad.append((F.col(c).isNotNull() & value.isNull()).cast("int"))

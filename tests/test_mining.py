@@ -104,3 +104,10 @@ def test_approx_top_products_error(spark, sf001):
             assert p not in got
     for p, v in got.items():
         assert abs(v - counts[p]) <= 0.001 * t
+
+
+def test_basket_pairs_of_large_orders(spark):
+    # Made-up orders: three identical ones of 40 products.
+    rows = [(order, product) for order in range(3) for product in range(40)]
+    fact = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    assert mining.basket_pairs(fact).count() == 40 * 39 // 2

@@ -22,10 +22,9 @@ def test_dense_keys_on_empty_input(spark):
     assert dense_keys(df, ["v"], "k").count() == 0
 
 
-def test_rows_before_distributed_path_matches(spark, monkeypatch):
+def test_rows_before_with_ties_and_nulls(spark):
     from mostrador.operators import keys
 
-    monkeypatch.setattr(keys, "SMALL_TABLE_ROWS", 3)
     values = [5, 5, 1, 9, 9, 9, 2, None, 7, 3, 3]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, v bigint")
     got = {r["id"]: r["w"] for r in keys.rows_before(df, "v", True, "w").collect()}
