@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Precomposed accented Latin letters and the base letter each one maps to.
-ACCENTED = "àáâãäåèéêëìíîïòóôõöùúûüýÿñçÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜÝÑÇ"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuuyyncAAAAAAEEEEIIIIOOOOOUUUUYNC"
+ACCENTED = "".join(c for c in map(chr, range(0x00C0, 0x0250)) if unicodedata.decomposition(c)[:1] == "0")
+UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in ACCENTED)
 
 
 def strip_accents(c: Column) -> Column:

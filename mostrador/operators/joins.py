@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
+# Largest lookup that is shipped whole to every executor: in rows for tables of a few
+# numbers each, in bytes for all others.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 100_000_000
 
 
 def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -14,14 +16,13 @@ def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROW_L
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``df`` hinted for broadcast only when it holds at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Return ``df`` hinted for broadcast only when its rows take at most ``max_bytes`` as JSON.
 
-    The check is a distributed count of the lookup (an aggregate of a source
-    table, far smaller than the side it is joined to).  Beyond the limit the
-    frame is returned unhinted and the join becomes a shuffle join, with
-    adaptive execution splitting skewed keys.
+    The lookup is measured by a distributed sum (it is a dimension or an aggregate,
+    far smaller than the side it is joined to).  Beyond the limit the frame is
+    returned unhinted and the join becomes a shuffle join, with adaptive execution
+    splitting skewed keys.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -26,10 +26,13 @@ class Stored:
     path: str
 
 
-def materialize(df: DataFrame, label: str = "table") -> Stored:
-    spark = df.sparkSession
-    path = scratch_path(spark, "tables", f"{label}-{uuid.uuid4().hex}")
+def store(df: DataFrame, path: str) -> Stored:
+    """Write ``df`` as Parquet to the new folder ``path``, counting its rows on the way."""
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     rows = int(obs.get["rows"])
-    return Stored(spark.read.parquet(path), rows, path)
+    return Stored(df.sparkSession.read.schema(df.schema).parquet(path), rows, path)
+
+
+def materialize(df: DataFrame, label: str = "table") -> Stored:
+    return store(df, scratch_path(df.sparkSession, "tables", f"{label}-{uuid.uuid4().hex}"))

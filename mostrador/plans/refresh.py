@@ -5,11 +5,11 @@ fact.  A table whose new contents are empty is left as it is stored (an
 empty overwrite would otherwise wipe it).  Rows written are observed during
 the write itself, so counting costs no extra pass.
 
-``merge_late_shipments`` folds shipments that arrive after a refresh into the
+``merge_late_shipments`` folds shipments that arrive after a refresh into a
 stored calendar and fact.  Calendar keys are ranks of the observed dates, so
-a new date renumbers later keys; the merge rewrites the date keys through an
-old-to-new key map (one row per calendar day) and refreshes the delivery
-columns of the affected orders only.
+a new date renumbers later keys.  The stored fact therefore keeps order dates,
+and readers add the keys; it is stored by order month, and a merge rewrites
+only the months with affected orders.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ from pyspark.sql import types as T
 
 from ..operators.concurrent import run_together
 from ..operators.materialize import materialize
+from ..sources.monthly import MonthlyTable, month_of
+from ..sources.replaced import publish, stage
 from ..sources.tables import Sources
 from ..sources.versioned import VersionedTable
-from .warehouse import DIM_DATE_COLUMNS, FACT_COLUMNS, Warehouse, number_dates
+from .warehouse import FACT_COLUMNS, Warehouse, number_dates
 
 log = logging.getLogger(__name__)
 
@@ -51,24 +53,20 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild and replace the warehouse tables; one (table, status, rows) row per table.
 
-    Each table under ``target_folder`` gets a new current version; an empty
-    result leaves the current version in place.  ``built`` may pass a
-    warehouse already built over the same unchanged source files."""
+    Each table is plain Parquet at ``target_folder/<table>``.  All new tables are
+    written first and then put in place, dimensions before the fact; an empty result
+    leaves the stored table as it is.  ``built`` may pass a warehouse already built
+    over the same unchanged source files."""
     wh = built or Warehouse(Sources(spark, source_folder, optional=OPTIONAL_SOURCES))
-    sources = wh.sources
     tables = wh.tables()
-
-    def replace(name: str) -> tuple[str, str, int]:
-        df = tables[name]
-        if df.isEmpty():
-            return (name, "skipped", 0)
-        return (name, "written", write_table(df, f"{target_folder.rstrip('/')}/{name}"))
-
-    # The dimensions are independent of each other and are written together;
-    # the fact, which refers to them, is written after all of them.
-    dims = [name for name in WAREHOUSE_TABLES if name != "fact_sales"]
-    report = run_together([lambda n=name: replace(n) for name in dims]) + [replace("fact_sales")]
-    for missing in sources.missing:
+    root = target_folder.rstrip("/")
+    staged = run_together([lambda n=name: stage(tables[n], root, n) for name in WAREHOUSE_TABLES])
+    report = []
+    for name, new in zip(WAREHOUSE_TABLES, staged):
+        if new.rows:
+            publish(spark, new, root, name)
+        report.append((name, "written" if new.rows else "skipped", new.rows))
+    for missing in wh.sources.missing:
         log.warning("source table %s is absent and was treated as empty", missing)
     return spark.createDataFrame(report, "table string, status string, rows bigint")
 
@@ -134,92 +132,93 @@ def export_warehouse_csv(tables: dict[str, DataFrame], target_folder: str) -> Da
 
 # ------------------------------------------------------------------ incremental merge
 
+# The stored fact keeps the order date, from which date_id follows on reading, and the
+# shipment that its delivery date comes from.
+STORED_FACT = (
+    "line_id bigint, order_date date, customer_id bigint, product_id bigint, employee_id bigint, "
+    "location_id bigint, order_id bigint, quantity int, unit_price double, revenue double, unit_cost double, "
+    "margin double, order_status string, shipment_id bigint, delivery_date date, delivery_days int"
+)
 
-def stored_state(wh: Warehouse, folder: str) -> None:
-    """Store the calendar, the fact (with line ids) and the first shipment per order."""
-    s = wh.sources
-    write_table(wh.dim_date, f"{folder}/dim_date")
-    write_table(wh.fact_sales_with_line, f"{folder}/fact_sales")
-    first = (
-        s["shipments"]
-        .where(F.col("order_id").isNotNull())
+
+def monthly_fact(spark: SparkSession, folder: str) -> MonthlyTable:
+    return MonthlyTable(spark, f"{folder}/fact_sales", STORED_FACT, "order_date")
+
+
+def first_shipment(shipments: DataFrame) -> DataFrame:
+    """Id and delivery date of each order's shipment with the lowest id."""
+    return (
+        shipments.where(F.col("order_id").isNotNull() & F.col("shipment_id").isNotNull())
         .groupBy("order_id")
         .agg(F.min_by(F.struct("shipment_id", "delivery_date"), "shipment_id").alias("s"))
         .select("order_id", "s.shipment_id", "s.delivery_date")
     )
-    write_table(first, f"{folder}/first_shipment")
-    write_table(s["sales_orders"].select("order_id", "order_date"), f"{folder}/order_dates")
 
 
-def merge_late_shipments(spark: SparkSession, folder: str, late: DataFrame) -> DataFrame:
-    """Merge a batch of shipments into the stored calendar and fact.
+def stored_state(wh: Warehouse, folder: str) -> None:
+    """Store the calendar and the fact in the form that ``merge_late_shipments`` keeps current."""
+    write_table(wh.dim_date, f"{folder}/dim_date")
+    # One row per calendar day, so always small enough to broadcast.
+    days = F.broadcast(wh.dim_date.select("date_id", F.col("calendar_date").alias("order_date")))
+    shipped = first_shipment(wh.sources["shipments"]).select("order_id", "shipment_id")
+    fact = wh.fact_sales_with_line.join(days, "date_id", "left").join(shipped, "order_id", "left")
+    monthly_fact(wh.sources.spark, folder).write(fact)
 
-    Idempotent: merging the same batch again leaves every stored table as
-    it is.  Returns the merged fact.
-    """
-    cal = read_table_version(spark, f"{folder}/dim_date")
-    fact = read_table_version(spark, f"{folder}/fact_sales")
-    first = read_table_version(spark, f"{folder}/first_shipment")
-
-    # Calendar: every stored date plus the batch's dates, renumbered.
-    batch_dates = late.select(F.explode(F.array("ship_date", "delivery_date")).alias("calendar_date"))
-    dates = cal.select("calendar_date").unionByName(batch_dates).where(F.col("calendar_date").isNotNull()).distinct()
-    new_cal = materialize(number_dates(dates), "dim_date").df
-    # One row per calendar day, so the key map is always small enough to broadcast.
-    key_map = F.broadcast(
-        cal.select(F.col("date_id").alias("old_id"), "calendar_date")
-        .join(new_cal.select("calendar_date", F.col("date_id").alias("new_id")), "calendar_date")
-        .select("old_id", "new_id")
-    )
 
-    # First shipment per order: the lowest shipment id over stored and late rows.
-    batch_first = first_delivery_with_id(late)
-    merged_first = materialize(
-        first.unionByName(batch_first)
-        .groupBy("order_id")
-        .agg(F.min_by(F.struct("shipment_id", "delivery_date"), "shipment_id").alias("s"))
-        .select("order_id", "s.shipment_id", "s.delivery_date"),
-        "first_shipment",
-    ).df
-    changed = merged_first.join(first, ["order_id", "shipment_id"], "left_anti").select(
-        "order_id", F.col("delivery_date").alias("new_delivery")
-    )
+def read_merged_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact with the date keys of the stored calendar."""
+    calendar = read_table_version(spark, f"{folder}/dim_date")
+    days = F.broadcast(calendar.select("date_id", F.col("calendar_date").alias("order_date")))
+    return monthly_fact(spark, folder).read().join(days, "order_date", "left").select(FACT_COLUMNS)
 
-    order_dates = read_table_version(spark, f"{folder}/order_dates")
-    updates = changed.join(order_dates, "order_id").select(
-        "order_id",
-        "new_delivery",
-        F.coalesce(F.datediff("new_delivery", "order_date"), F.lit(0)).alias("new_days"),
-    )
-    merged = (
-        fact.join(key_map, fact["date_id"] == key_map["old_id"], "left")
-        .join(updates, "order_id", "left")
-        .select(
-            "line_id",
-            F.col("new_id").alias("date_id"),
-            *[c for c in FACT_COLUMNS if c not in ("date_id", "delivery_date", "delivery_days", "order_id")],
-            "order_id",
-            F.when(F.col("new_delivery").isNotNull() | F.col("new_days").isNotNull(), F.col("new_delivery"))
-            .otherwise(F.col("delivery_date"))
-            .alias("delivery_date"),
-            F.coalesce("new_days", "delivery_days").alias("delivery_days"),
-        )
-        .select("line_id", *FACT_COLUMNS)
-    )
-    stored_fact = materialize(merged, "fact_sales").df
-    write_table(new_cal.select(DIM_DATE_COLUMNS), f"{folder}/dim_date")
-    write_table(stored_fact, f"{folder}/fact_sales")
-    write_table(merged_first, f"{folder}/first_shipment")
-    return read_table_version(spark, f"{folder}/fact_sales").select(FACT_COLUMNS)
 
+def merge_late_shipments(spark: SparkSession, folder: str, late: DataFrame) -> DataFrame:
+    """Merge a batch of shipments into the stored calendar and fact; returns the merged fact.
 
-def first_delivery_with_id(shipments: DataFrame) -> DataFrame:
-    return (
-        shipments.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.min_by(F.struct("shipment_id", "delivery_date"), "shipment_id").alias("s"))
-        .select("order_id", "s.shipment_id", "s.delivery_date")
+    A late shipment counts for its order if its id is lower than the one in use, or if
+    it repeats that id with another delivery date.  Only months with such orders are
+    rewritten.  The calendar and the fact do not depend on each other's stored state, so
+    a merge that was cut off is completed by merging the batch again, and merging a
+    batch twice changes nothing.
+    """
+    calendar = read_table_version(spark, f"{folder}/dim_date")
+    dates = (
+        late.select(F.explode(F.array("ship_date", "delivery_date")).alias("calendar_date"))
+        .where(F.col("calendar_date").isNotNull())
+        .distinct()
+    )
+    if not dates.join(calendar, "calendar_date", "left_anti").isEmpty():
+        all_dates = calendar.select("calendar_date").unionByName(dates).distinct()
+        write_table(number_dates(all_dates), f"{folder}/dim_date")
+
+    fact = monthly_fact(spark, folder)
+    arrived = first_shipment(late).withColumnsRenamed({"shipment_id": "late_id", "delivery_date": "late_delivery"})
+    first = F.col("shipment_id").isNull() | (F.col("late_id") < F.col("shipment_id"))
+    corrected = (F.col("late_id") == F.col("shipment_id")) & F.col("late_delivery").isNotNull()
+    corrected = corrected & ~F.col("late_delivery").eqNullSafe(F.col("delivery_date"))
+    changed = (
+        fact.read()
+        .join(arrived, "order_id")
+        .where(first | corrected)
+        .select("order_id", "late_id", "late_delivery", month_of(F.col("order_date")).alias("month"))
+        .distinct()
     )
+    changed = materialize(changed, "late_orders").df
+    months = [row["month"] for row in changed.select("month").distinct().collect()]
+    if months:
+        late_days = F.coalesce(F.datediff("late_delivery", "order_date"), F.lit(0))
+        is_late = F.col("late_id").isNotNull()
+        merged = fact.read(months).join(changed.drop("month").distinct(), "order_id", "left")
+        fact.write(
+            merged.withColumns(
+                {
+                    "delivery_days": F.when(is_late, late_days).otherwise(F.col("delivery_days")),
+                    "delivery_date": F.when(is_late, F.col("late_delivery")).otherwise(F.col("delivery_date")),
+                    "shipment_id": F.coalesce("late_id", "shipment_id"),
+                }
+            )
+        )
+    return read_merged_fact(spark, folder)
 
 
 __all__ = [

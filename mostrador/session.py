@@ -33,10 +33,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write below it.  The folder
     comes from the session (``spark.checkpoint.dir`` or
-    ``sparkContext.setCheckpointDir``).  When the session names none, a
-    ``_checkpoints`` folder inside the SQL warehouse folder is used, since the
-    warehouse is storage every executor already shares; the library never
-    picks a machine-local temporary folder.
+    ``sparkContext.setCheckpointDir``).  A cluster session that names none is an
+    error, since executors could not share what one of them writes.  In local mode
+    a ``_checkpoints`` folder inside the SQL warehouse folder is used instead.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -44,6 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return folder
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder

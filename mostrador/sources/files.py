@@ -48,19 +48,19 @@ def default_manifest(folder: str, extension: str = "csv") -> list[ManifestEntry]
     return [ManifestEntry(t, lvl, f"{folder.rstrip('/')}/{t}.{extension}") for t, lvl in ordered]
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of a source file: its path, total size and newest change time."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     size, mtime = 0, 0
     for st in fs.listStatus(jpath) if fs.getFileStatus(jpath).isDirectory() else [fs.getFileStatus(jpath)]:
         size += st.getLen()

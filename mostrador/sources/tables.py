@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TABLES
@@ -12,16 +12,20 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+# Columns in which text that is no date counts as unknown instead of stopping the read.
+LENIENT_DATES = {"delivery_date"}
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast to the declared schema and order; absent columns become typed NULLs."""
-    spec = TABLES[table]
     present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(c).cast(t) if c in present else F.lit(None).cast(t)).alias(c)
-            for c, t in spec.columns
-        ]
-    )
+
+    def typed(name: str, dtype) -> Column:
+        if name not in present:
+            return F.lit(None).cast(dtype)
+        return F.col(name).try_cast(dtype) if name in LENIENT_DATES else F.col(name).cast(dtype)
+
+    return df.select(*[typed(name, dtype).alias(name) for name, dtype in TABLES[table].columns])
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

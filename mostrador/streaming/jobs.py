@@ -109,8 +109,8 @@ def stream_monthly_revenue(
 
     The stream-stream join buffers both sides without a watermark, so a
     line meets its order whichever arrives first.  Each micro-batch's newly
-    joined lines are summed per month into a delta, and the month totals
-    (one row per month) are rewritten from the deltas.
+    joined lines are summed per month and added to the totals that the batches
+    before it left; only months with new lines are written.
     """
     orders = (
         read_stream(spark, orders_path, "sales_orders", files_per_batch)
@@ -124,8 +124,7 @@ def stream_monthly_revenue(
         .select("line_id", "order_id", "quantity", "unit_price")
     )
     joined = lines.join(orders, "order_id")
-    deltas = AppendTable(spark, f"{out}/deltas", MONTHLY_SCHEMA)
-    totals = KeyedTable(spark, f"{out}/totals", MONTHLY_SCHEMA, ["year", "month"])
+    totals = KeyedTable(spark, out, MONTHLY_SCHEMA, ["year", "month"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy(
@@ -134,11 +133,12 @@ def stream_monthly_revenue(
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"),
         )
-        deltas.write_batch(delta, batch_id)
-        month_totals = (
-            deltas.read(before=batch_id + 1)
-            .groupBy("year", "month")
-            .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+        so_far = totals.current(before=batch_id).withColumnsRenamed({"lines": "old_lines", "revenue": "old_revenue"})
+        month_totals = delta.join(so_far, ["year", "month"], "left").select(
+            "year",
+            "month",
+            (F.col("lines") + F.coalesce("old_lines", F.lit(0))).alias("lines"),
+            (F.col("revenue") + F.coalesce("old_revenue", F.lit(0))).cast("decimal(38,2)").alias("revenue"),
         )
         totals.write_batch(month_totals, batch_id)
 

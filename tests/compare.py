@@ -42,7 +42,7 @@ def _sort_key(row):
     return tuple((x is None, "" if x is None else (round(x, 4) if isinstance(x, float) else x)) for x in row)
 
 
-def _close(a, b, rel=1e-9, abs_tol=1e-6):
+def _close(a, b, rel=1e-9, abs_tol=1e-9):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):

@@ -5,14 +5,18 @@ the late-shipment merge equals a full rebuild."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mostrador import jobs
 from mostrador.plans import refresh
 from mostrador.plans.warehouse import Warehouse
-from mostrador.sources.tables import Sources, read_table
+from mostrador.sources.monthly import MonthlyTable
+from mostrador.sources.replaced import publish, stage
+from mostrador.sources.tables import Sources, conform, read_table
 from mostrador.streaming import jobs as sj
+from mostrador.streaming.tables import KeyedTable
 
 
 def rows(df):
@@ -74,7 +78,25 @@ def test_refresh_skips_empty_tables(spark, data_root, tmp_out):
     second = {r["table"]: (r["status"], r["rows"]) for r in refresh.refresh_warehouse(spark, empty_src, tmp_out).collect()}
     assert second["fact_sales"] == ("skipped", 0)
     assert second["dim_date"] == ("written", 1)
-    assert refresh.read_table_version(spark, f"{tmp_out}/fact_sales").count() == first["fact_sales"][1]
+    assert spark.read.parquet(f"{tmp_out}/fact_sales").count() == first["fact_sales"][1]
+
+
+def test_refresh_replaces_plain_tables(spark, data_root, tmp_out):
+    folder = os.path.join(data_root, "sf0.001")
+    for _ in range(2):
+        refresh.refresh_warehouse(spark, folder, tmp_out)
+    full = Warehouse(Sources(spark, folder)).tables()
+    for name in refresh.WAREHOUSE_TABLES:
+        stored = spark.read.parquet(f"{tmp_out}/{name}")
+        assert stored.columns == full[name].columns
+        assert rows(stored) == rows(full[name])
+
+
+def test_refresh_leaves_foreign_folders_alone(spark, tmp_out):
+    spark.range(3).write.parquet(f"{tmp_out}/dim_date")
+    with pytest.raises(FileExistsError):
+        publish(spark, stage(spark.range(5), tmp_out, "dim_date"), tmp_out, "dim_date")
+    assert spark.read.parquet(f"{tmp_out}/dim_date").count() == 3
 
 
 def test_export_format(spark):
@@ -102,3 +124,51 @@ def test_late_shipment_merge_equals_rebuild(spark, data_root, tmp_out):
     full = Warehouse(Sources(spark, folder))
     assert rows(merged) == rows(full.fact_sales)
     assert rows(refresh.read_table_version(spark, f"{tmp_out}/dim_date")) == rows(full.dim_date)
+
+
+def test_interrupted_merge_is_completed_by_the_next(spark, data_root, tmp_out, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    all_ships = read_table(spark, folder, "shipments")
+    # Made up for the test: one delivery day lies before all others, so every key moves,
+    # and one shipment is known at first without its delivery date.
+    order = read_table(spark, folder, "sales_orders").where("order_date is not null").join(
+        all_ships.where("delivery_date is not null"), "order_id").join(
+        read_table(spark, folder, "order_lines"), "order_id").orderBy("order_id").first()
+    early_day = F.lit("2001-02-03").cast("date")
+    ships = all_ships.withColumn("delivery_date", F.when(F.col("order_id") == order["order_id"], early_day).otherwise(F.col("delivery_date")))
+    mine = F.col("order_id") == order["order_id"]
+    before = Sources(spark, folder)
+    before["shipments"] = ships.withColumn("delivery_date", F.when(~mine, F.col("delivery_date")))
+    refresh.stored_state(Warehouse(before), tmp_out)
+    late = ships.where(mine)
+    months = refresh.monthly_fact(spark, tmp_out).parts()
+
+    write = MonthlyTable.write
+    monkeypatch.setattr(MonthlyTable, "write", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        refresh.merge_late_shipments(spark, tmp_out, late)
+    monkeypatch.setattr(MonthlyTable, "write", write)
+    merged = refresh.merge_late_shipments(spark, tmp_out, late)
+
+    full = Sources(spark, folder)
+    full["shipments"] = ships
+    assert rows(merged) == rows(Warehouse(full).fact_sales)
+    rewritten = {m for m, path in refresh.monthly_fact(spark, tmp_out).parts().items() if months[m] != path}
+    assert rewritten == {order["order_date"].strftime("%Y-%m")}
+
+
+def test_keyed_table_reads_one_scan_at_any_age(spark, tmp_out):
+    table = KeyedTable(spark, tmp_out, "k int, v int", ["k"], snapshot_every=3)
+    for batch in range(8):
+        table.write_batch(spark.createDataFrame([(batch % 3, batch), (9, batch)], "k int, v int"), batch)
+    assert rows(table.current()) == [(0, 6), (1, 7), (2, 5), (9, 7)]
+    assert rows(table.current(before=5)) == [(0, 3), (1, 4), (2, 2), (9, 4)]
+    assert len(table.batches()) <= 4
+    assert "Union" not in table.current()._jdf.queryExecution().toString()
+
+
+def test_unreadable_delivery_dates_become_null(spark):
+    # Made-up text dates.
+    texts = spark.createDataFrame([(1, "2024-01-31"), (2, "soon")], "shipment_id bigint, delivery_date string")
+    found = conform(texts, "shipments").select("shipment_id", "delivery_date")
+    assert rows(found) == [(1, dt.date(2024, 1, 31)), (2, None)]
