@@ -71,7 +71,7 @@ def dim_location_parsed(customer_dim: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``(dim_location, customer_location)``; customers without an address or a
     city map to 0.
     """
-    parsed = parse_addresses(customer_dim).where(F.col("city").isNotNull())
+    parsed = materialize(parse_addresses(customer_dim).where(F.col("city").isNotNull()), "parsed_addresses").df
     province_votes = (
         parsed.where(F.col("province").isNotNull())
         .groupBy("city", "province")

@@ -92,6 +92,11 @@ def read_delimited(spark: SparkSession, path: str, table: str, sep: str = ",", m
     )
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field goes on over a line break: such lines have an odd number of quotes."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def typed(raw: DataFrame, table: str) -> DataFrame:
     """Declared types via ``try_cast``; ``_bad_parse`` counts values that did not parse."""
     spec = TABLES[table]
@@ -169,20 +174,15 @@ def violations(batch: DataFrame, table: str, store: Store) -> DataFrame:
     counts = batch.agg(*checks)
     extra = []
     for col in [spec.key, *spec.unique]:
-        stored = store.table(table).select(col)
-        values = batch.select(col).unionByName(stored).where(F.col(col).isNotNull())
-        extra.append(
-            values.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            .agg(F.count(F.lit(1)).alias(f"repeat_{col}"))
-        )
+        values = batch.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+        extra.append(values.agg(F.count_if(F.col("n") > 1).alias(f"repeat_{col}")))
+        # The batch's values go to the stored rows, not the other way round.
+        taken = store.table(table).select(col).join(values, col, "left_semi")
+        extra.append(taken.agg(F.count(F.lit(1)).alias(f"taken_{col}")))
     for fk in spec.foreign_keys:
-        parent = store.table(fk.parent).select(F.col(fk.parent_column).alias(fk.column)).distinct()
-        extra.append(
-            batch.where(F.col(fk.column).isNotNull())
-            .select(fk.column)
-            .join(parent, fk.column, "left_anti")
-            .agg(F.count(F.lit(1)).alias(f"orphan_{fk.column}"))
-        )
+        used = batch.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
+        parents = store.table(fk.parent).select(F.col(fk.parent_column).alias(fk.column)).join(used, fk.column, "left_semi")
+        extra.append(used.join(parents, fk.column, "left_anti").agg(F.count(F.lit(1)).alias(f"orphan_{fk.column}")))
     for e in extra:
         counts = counts.unionByName(e, allowMissingColumns=True)
     return counts
@@ -198,12 +198,14 @@ def load_operational_files(
     manifest: list[ManifestEntry],
     store_folder: str,
     sep: str = ",",
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load every manifest entry in order; one (table, level, status, rows) row each.
 
     ``status`` is ``loaded`` (appended now or by an earlier run of the same
     file), ``rejected`` (nothing appended) or ``skipped`` (file absent).
+    ``multiline`` says whether quoted fields may hold line breaks; by default each
+    file is looked through for them, since files without any are read in parallel.
     """
     store = Store(spark, store_folder)
     report = []
@@ -216,7 +218,8 @@ def load_operational_files(
         if done:
             report.append((entry.table, entry.level, "loaded", done[0]))
             continue
-        batch = typed(read_delimited(spark, entry.file, entry.table, sep, multiline), entry.table)
+        broken = has_broken_lines(spark, entry.file) if multiline is None else multiline
+        batch = typed(read_delimited(spark, entry.file, entry.table, sep, broken), entry.table)
         batch = batch.cache()
         try:
             if _total(violations(batch, entry.table, store)) > 0:

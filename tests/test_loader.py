@@ -100,3 +100,12 @@ def test_rerun_after_interruption_stores_rows_once(spark, tmp_out):
     load_operational_files(spark, manifest, store)
     counts = {r["table"]: r["rows"] for r in stored_row_counts(spark, store, ["categories", "employees"]).collect()}
     assert counts == {"categories": 5, "employees": 2}
+
+
+def test_quoted_line_breaks_are_kept(spark, tmp_out):
+    files, store = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "store")
+    os.makedirs(files)
+    manifest = [entry(files, "categories", 1, 'category_id,name\n1,"Audio\ny video"\n2,Redes\n')]
+    assert report(spark, manifest, store) == {"categories": ("loaded", 2)}
+    names = {r["category_id"]: r["name"] for r in Store(spark, store).table("categories").collect()}
+    assert names == {1: "Audio\ny video", 2: "Redes"}
