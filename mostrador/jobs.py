@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import customers as cust
-from .plans import mining, models, quality, refresh, sales
+from .plans import mining, models, purchasing, quality, refresh, sales
 from .plans import operations as ops
-from .plans.warehouse import Warehouse, holiday_calendar, product_average_cost
+from .plans.warehouse import WAREHOUSE_SOURCES, Warehouse, holiday_calendar, product_average_cost
 from .session import scratch_path
 from .sources.files import fingerprint, path_exists
 from .sources.tables import Sources, table_path
@@ -24,10 +24,6 @@ from .sources.tables import Sources, table_path
 # Warehouses already built in this process, keyed by session and by the
 # identity (path, size, change time) of every source file they read.
 _BUILT: dict[tuple, Warehouse] = {}
-WAREHOUSE_SOURCES = [
-    "customers", "employees", "categories", "suppliers", "products",
-    "sales_orders", "order_lines", "shipments", "purchase_lines",
-]
 
 
 def _source_identity(spark: SparkSession, folder: str) -> tuple:
@@ -252,6 +248,11 @@ def receivables_aging_job(spark: SparkSession, folder: str) -> DataFrame:
     return ops.receivables_aging(s["invoices"], s["payments"])
 
 
+def customer_statements_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return ops.customer_statements(s["invoices"], s["payments"], s["sales_orders"])
+
+
 def payment_method_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return ops.payment_method_mix(Sources(spark, folder)["payments"])
 
@@ -286,6 +287,24 @@ def stock_flow_job(spark: SparkSession, folder: str) -> DataFrame:
     return ops.stock_flow(s["products"], s["purchase_orders"], s["purchase_lines"], s["order_lines"], s["sales_orders"])
 
 
+def supplier_lead_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return purchasing.supplier_lead_times(s["purchase_receipts"], s["purchase_lines"], s["purchase_orders"])
+
+
+def fifo_cost_of_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    lines = warehouse(spark, folder).fact_sales_with_line
+    return purchasing.fifo_cost_of_sales(lines, s["purchase_receipts"], s["purchase_lines"])
+
+
+def reorder_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    on_order = purchasing.units_on_order(s["purchase_orders"], s["purchase_lines"], s["purchase_receipts"])
+    lead_times = supplier_lead_times_job(spark, folder)
+    return purchasing.reorder_plan(s["products"], warehouse(spark, folder).fact_dated(), lead_times, on_order)
+
+
 def order_status_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return ops.order_status_mix(Sources(spark, folder)["sales_orders"])
 
@@ -383,6 +402,15 @@ def customer_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     return models.customer_segments(wh.fact_dated(), wh.dim_product)
 
 
+def margin_by_customer_segment_job(spark: SparkSession, folder: str) -> DataFrame:
+    fact = warehouse(spark, folder).fact_dated()
+    return models.margin_by_customer_segment(fact, customer_segments_job(spark, folder))
+
+
+def product_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_recommendations(warehouse(spark, folder).fact_dated())
+
+
 # ------------------------------------------------------------ refresh and export
 
 

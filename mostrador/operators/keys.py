@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .joins import broadcast_if_small
 from .materialize import materialize
 
 
@@ -64,6 +65,22 @@ def exclusive_prefix_sum(
     )
 
 
+def prefix_sum_within(df: DataFrame, group: str, order_by: list[str | Column], weight: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows before each row in its group.
+
+    Rows must be unique in ``order_by`` within their group.  One running sum covers all
+    groups and each group's first value is taken off it, so a large group is spread over
+    several tasks.
+    """
+    running = exclusive_prefix_sum(df, [group, *_columns(order_by)], F.col(weight).cast("bigint"), "_running")
+    starts = materialize(running.groupBy(group).agg(F.min("_running").alias("_start")), "group_starts")
+    return (
+        running.join(broadcast_if_small(starts.df, starts.rows), group)
+        .withColumn(out, F.col("_running") - F.col("_start"))
+        .drop("_running", "_start")
+    )
+
+
 def dense_keys(
     df: DataFrame,
     order_by: list[str | Column],

@@ -8,7 +8,7 @@ aggregation, so one shuffle serves both steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import text_key
@@ -132,6 +132,42 @@ def receivables_aging(invoices: DataFrame, payments: DataFrame, as_of: str = "20
     )
 
 
+def customer_statements(invoices: DataFrame, payments: DataFrame, sales_orders: DataFrame) -> DataFrame:
+    """Monthly account statement per customer: opening balance, movements, closing balance.
+
+    Movements of invoices whose order is missing or has no customer belong to the
+    account with a NULL customer id.  They are summed per account and month first, so
+    the running balance covers one row per month however busy the account is.
+    """
+    owner = invoices.join(sales_orders.select("order_id", "customer_id"), "order_id", "left")
+    none = F.lit(0).cast("decimal(22,2)")
+    invoiced = owner.where(F.col("total").isNotNull()).select(
+        "customer_id", F.col("invoice_date").alias("day"), F.col("total").alias("invoiced"), none.alias("paid")
+    )
+    paid = (
+        distinct_payments(payments)
+        .join(owner.select("invoice_id", "customer_id"), "invoice_id")
+        .select("customer_id", F.col("payment_date").alias("day"), none.alias("invoiced"), F.col("amount").alias("paid"))
+    )
+    monthly = (
+        invoiced.unionByName(paid)
+        .groupBy("customer_id", F.year("day").alias("year"), F.month("day").alias("month"))
+        .agg(F.sum("invoiced").alias("invoiced"), F.sum("paid").alias("paid"))
+    )
+    change = F.col("invoiced") - F.col("paid")
+    so_far = Window.partitionBy("customer_id").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.sum(change).over(so_far)
+    return monthly.select("*", closing.alias("closing")).select(
+        "customer_id",
+        "year",
+        "month",
+        (F.col("closing") - change).cast("double").alias("opening_balance"),
+        F.col("invoiced").cast("double").alias("invoiced"),
+        F.col("paid").cast("double").alias("paid"),
+        F.col("closing").cast("double").alias("closing_balance"),
+    )
+
+
 def payment_method_mix(payments: DataFrame) -> DataFrame:
     """Payments and amounts per month and normalised method."""
     return (

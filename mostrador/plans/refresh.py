@@ -24,11 +24,12 @@ from pyspark.sql import types as T
 
 from ..operators.concurrent import run_together
 from ..operators.materialize import materialize
+from ..sources.files import read_file
 from ..sources.monthly import MonthlyTable, month_of
 from ..sources.replaced import publish, stage
 from ..sources.tables import Sources
 from ..sources.versioned import VersionedTable
-from .warehouse import FACT_COLUMNS, Warehouse, number_dates
+from .warehouse import FACT_COLUMNS, WAREHOUSE_SOURCES, Warehouse, number_dates
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,21 @@ def refresh_warehouse(
     return spark.createDataFrame(report, "table string, status string, rows bigint")
 
 
+def refresh_from_files(spark: SparkSession, files: str, target_folder: str, sep: str = ",") -> DataFrame:
+    """Rebuild and replace the warehouse tables from one ``<table>.csv`` per source table.
+
+    Returns the stored fact.  A file with line breaks inside its fields cannot be split
+    among tasks, so each file is read once and stored.
+    """
+    read = [
+        lambda t=table: materialize(read_file(spark, f"{files.rstrip('/')}/{t}.csv", t, sep), t).df
+        for table in WAREHOUSE_SOURCES
+    ]
+    frames = dict(zip(WAREHOUSE_SOURCES, run_together(read)))
+    refresh_warehouse(spark, files, target_folder, built=Warehouse(Sources.from_frames(spark, frames)))
+    return spark.read.parquet(f"{target_folder.rstrip('/')}/fact_sales")
+
+
 # ------------------------------------------------------------------ export
 
 

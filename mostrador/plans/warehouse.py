@@ -30,6 +30,11 @@ from ..operators.keys import dense_keys
 from ..session import checkpoint_dir
 from ..sources.tables import Sources
 
+# Source tables that the star schema is built from.
+WAREHOUSE_SOURCES = [
+    "customers", "employees", "categories", "suppliers", "products",
+    "sales_orders", "order_lines", "shipments", "purchase_lines",
+]
 # Cost assumed for a product that was never bought: this share of the line's price.
 FALLBACK_COST_RATIO = "0.7"
 # Calendar row emitted when no date is observed at all.

@@ -215,6 +215,17 @@ TABLES: dict[str, TableSpec] = {
                 ForeignKey("product_id", "products", "product_id"),
             ),
         ),
+        TableSpec(
+            "purchase_receipts",
+            (
+                ("receipt_id", LONG),
+                ("purchase_line_id", LONG),
+                ("receipt_date", DATE),
+                ("quantity", INT),
+            ),
+            required=("receipt_id", "quantity"),
+            foreign_keys=(ForeignKey("purchase_line_id", "purchase_lines", "line_id"),),
+        ),
     ]
 }
 

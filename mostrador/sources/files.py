@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import LOAD_LEVELS, MONEY_LIMIT, TABLES
-from .tables import conform, empty_table
+from .tables import LENIENT_DATES, conform, empty_table
 
 CORRUPT = "_corrupt_record"
 # Text no field holds: an unquoted empty field reads as this (then NULL),
@@ -97,8 +98,11 @@ def has_broken_lines(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
-def typed(raw: DataFrame, table: str) -> DataFrame:
-    """Declared types via ``try_cast``; ``_bad_parse`` counts values that did not parse."""
+def typed(raw: DataFrame, table: str, lenient: Collection[str] = ()) -> DataFrame:
+    """Declared types via ``try_cast``; ``_bad_parse`` counts values that did not parse.
+
+    In ``lenient`` columns such values are NULL and do not count.
+    """
     spec = TABLES[table]
     casts = {}
     bad = []
@@ -110,7 +114,7 @@ def typed(raw: DataFrame, table: str) -> DataFrame:
             text = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text)
         value = text.try_cast(target) if not isinstance(t, T.StringType) else text
         casts[c] = value
-        if not isinstance(t, T.StringType):
+        if not isinstance(t, T.StringType) and c not in lenient:
             bad.append((F.col(c).isNotNull() & value.isNull()).cast("int"))
     bad_parse = sum(bad[1:], bad[0]) if bad else F.lit(0)
     return raw.select(
@@ -119,6 +123,18 @@ def typed(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
+def read_file(spark: SparkSession, path: str, table: str, sep: str = ",") -> DataFrame:
+    """A table's delimited file with its declared types; constraints are not checked.
+
+    A delivery date that is no date is NULL.  Reading any other value that does not fit
+    its type stops with an error.
+    """
+    raw = read_delimited(spark, path, table, sep, has_broken_lines(spark, path))
+    error = F.raise_error(F.lit(f"{path} holds a value that does not fit its column in {table}"))
+    readable = F.when(F.col("_bad_parse") == 0, True).otherwise(error.cast("boolean"))
+    return conform(typed(raw, table, LENIENT_DATES).where(readable).drop("_bad_parse"), table)
+
+
 class Store:
     """Stored operational tables kept as committed Parquet folders."""
 

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from .files import filesystem, path_exists
 
 LOG_SCHEMA = "version bigint, folder string, months array<string>"
+# The part that holds rows without a date.
+UNDATED = "none"
 
 
 def month_of(date: Column) -> Column:
-    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(UNDATED))
 
 
 class MonthlyTable:

@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from mostrador.schemas import CHECK_ORDER
+from mostrador.schemas import TABLES
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in CHECK_ORDER:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
