@@ -29,10 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Where an id repeats, the text decides as well, and of fully equal rows one stays.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    grouped = simhash.group_near_duplicates(keyed.select(F.struct("doc_id", "_key").alias("doc_id"), "text"))
-    chosen = grouped.select(F.col("component_id._key").alias("_key")).distinct()
-    return keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("doc_id", "text").alias("hash")))
+    grouped = simhash.group_near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    chosen = grouped.select(F.col("component_id").alias("_row")).distinct()
+    return keyed.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
