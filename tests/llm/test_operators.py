@@ -73,6 +73,20 @@ def test_repeated_words_by_brute_force(docs, rows, nothing):
     assert quality.judge(nothing).count() == 0
 
 
+def test_symbols_repeated_lines_and_bad_hosts(spark):
+    # Invented texts: on one host nearly half are full of symbols, on the others one in twenty is.
+    rng = random.Random(5)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40))
+    rows = [(100 * h + i, prose() + " ###" * 5 * (i % 20 < (9 if h == 7 else 1)), f"h{h}") for h in range(12) for i in range(60)]
+    line = "one line of six words\n"
+    rows += [(5000, prose() + "\n" + 5 * line, "h0"), (5001, prose() + "\n" + line, "h0")]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).toPandas()
+    kept = judged.set_index("doc_id").kept
+    assert not kept[judged[judged.host == "h7"].doc_id].any()
+    assert kept[[i for i, _, h in rows if h != "h7" and i < 5000 and i % 100 % 20]].all()
+    assert not kept[[0, 20, 5000]].any() and kept[5001]
+
+
 def test_personal_data_is_found_and_redacted(docs, nothing):
     found = disclosure.find_personal_data(docs)
     spans = {(s["kind"], s["found"]) for r in found.where("doc_id = 304").collect() for s in r["spans"]}
