@@ -9,7 +9,8 @@ among that context's successors.
 Documents are cut into blocks.  A block sends each shard the distinct n-grams it holds,
 once, both to be counted and to be looked up.  The shard adds up what the training
 documents hold, builds its trie in a memory-mapped file, and sends back one byte for
-each n-gram.  So neither the model nor its vocabulary is ever in one place, and both
+each n-gram.  Words, pairs and longer n-grams go one length after the other, so that
+memory does not grow with the model's order.  So neither the model nor its vocabulary is ever in one place, and both
 may grow with the corpus.
 """
 
@@ -155,58 +156,76 @@ def ngram_keys(hashes: np.ndarray, begins: np.ndarray, length: int) -> np.ndarra
     return keys
 
 
+def unmix(values: np.ndarray) -> np.ndarray:
+    """The integers that ``mix`` scattered to these."""
+    for factor in (0xC4CEB9FE1A85EC53, 0xFF51AFD7ED558CCD):
+        values = (values ^ (values >> np.uint64(33))) * np.uint64(pow(factor, -1, 1 << 64))
+    return values ^ (values >> np.uint64(33))
+
+
+def planes(values: np.ndarray) -> bytes:
+    """All lowest bytes first, then all second ones: high bytes, mostly zero, compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(width, len(data) // width).T.copy().view(kind).ravel()
+
+
+def pack_keys(scattered: np.ndarray) -> bytes:
+    """Ascending scattered keys as the steps between them."""
+    return planes(np.diff(scattered, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return unmix(np.cumsum(from_planes(data, np.uint64), dtype=np.uint64))
+
+
 class Block:
-    """Tokenised documents, and the n-grams they hold in the order of the shards."""
+    """Tokenised documents, and the n-grams they hold, one length at a time."""
 
-    def __init__(self, row: dict, order: int, shards: int):
+    def __init__(self, row: dict, shards: int):
         self.tokens = np.frombuffer(zlib.decompress(row["tokens"]), np.int32)
         self.words = np.frombuffer(row["words"], np.uint64)
         self.lengths = np.asarray(row["lengths"], np.int64)
         self.train = np.repeat(np.asarray(row["train"], bool), self.lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.shards = shards
+
+    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of this length in scattered order, and each token's place among them."""
+        if length == 1:
+            scattered, places = np.unique(mix(self.words), return_inverse=True)
+            return scattered, places[self.tokens]
         begins = np.repeat(self.starts, self.lengths)
-        hashes = self.words[self.tokens]
-        self.places, keys, seen = [], [], []
-        for length in range(2, order + 1):
-            unique, inverse = np.unique(ngram_keys(hashes, begins, length), return_inverse=True)
-            self.places.append(inverse + sum(map(len, keys)))
-            keys.append(unique)
-            seen.append(np.bincount(inverse[self.train], minlength=len(unique)))
-        self.keys, self.seen = np.concatenate(keys), np.concatenate(seen)
-        self.word_seen = np.bincount(self.tokens[self.train], minlength=len(self.words))
-        self.key_order, self.key_cuts = self._deal(self.keys, shards)
-        self.word_order, self.word_cuts = self._deal(self.words, shards)
-
-    @staticmethod
-    def _deal(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        shard = (mix(keys) % np.uint64(shards)).astype(np.uint32 if shards > 65535 else np.uint16)
-        order = np.argsort(shard, kind="stable")
-        return order, np.searchsorted(shard[order], np.arange(shards + 1))
-
-    def messages(self) -> Iterator[tuple[bytes, ...]]:
-        """For each shard: its words and n-grams, with how often training texts here hold them."""
-        for shard in range(len(self.key_cuts) - 1):
-            words = self.word_order[self.word_cuts[shard] : self.word_cuts[shard + 1]]
-            keys = self.key_order[self.key_cuts[shard] : self.key_cuts[shard + 1]]
-            yield (
-                self.words[words].tobytes(),
-                self.word_seen[words].astype(np.uint32).tobytes(),
-                self.keys[keys].tobytes(),
-                self.seen[keys].astype(np.uint32).tobytes(),
-            )
-
-    def scores(self, answers: list[dict], total: int, distinct: int, growth: float) -> list[np.ndarray]:
+        return np.unique(mix(ngram_keys(self.words[self.tokens], begins, length)), return_inverse=True)
+
+    def messages(self, length: int) -> Iterator[tuple[bytes, bytes]]:
+        """For each shard: its n-grams, with how often training texts here hold them."""
+        scattered, places = self.ngrams(length)
+        seen = np.bincount(places[self.train], minlength=len(scattered)).astype(np.uint32)
+        # Each shard has an equal range of the scattered keys.
+        bounds = np.array([(shard << 64) // self.shards for shard in range(1, self.shards)], np.uint64)
+        cuts = [0, *np.searchsorted(scattered, bounds), len(scattered)]
+        for start, stop in zip(cuts, cuts[1:]):
+            yield pack_keys(scattered[start:stop]), zlib.compress(planes(seen[start:stop]), 1)
+
+    def scores(self, answers: list[dict], order: int, total: int, distinct: int, growth: float) -> list[np.ndarray]:
         """For each text: tokens, known tokens, the score by words alone, and the model's."""
-        answers = sorted(answers, key=lambda a: a["shard"])
-        count = np.zeros(len(self.words))
-        count[self.word_order] = np.concatenate([np.frombuffer(a["word_counts"], np.uint32) for a in answers])
-        codes = np.zeros(len(self.keys), np.uint8)
-        codes[self.key_order] = np.concatenate([np.frombuffer(a["codes"], np.uint8) for a in answers])
-        known = count[self.tokens]
+        replies = {(a["length"], a["shard"]): a["reply"] for a in answers}
+
+        def replied(length: int) -> list[bytes]:
+            return [zlib.decompress(replies[length, shard]) for shard in range(self.shards)]
+
+        _, places = self.ngrams(1)
+        known = np.concatenate([from_planes(part, np.uint32) for part in replied(1)])[places].astype(float)
         alone = (known + 1) / (total + distinct + 1)
         chance, shorter = alone, known
-        for place in self.places:
-            here = np.where(self.keys[place] == 0, 0.0, restore(codes[place]))
+        for length in range(2, order + 1):
+            scattered, places = self.ngrams(length)
+            # Key 0, which scatters to 0, stands for texts with too few tokens so far.
+            here = np.where(scattered == 0, 0.0, restore(np.frombuffer(b"".join(replied(length)), np.uint8)))[places]
             # The context is the shorter n-gram that ends one token earlier.
             context = np.maximum(np.append(0.0, shorter[:-1]), here)
             context[self.starts] = 0.0
@@ -259,35 +278,42 @@ def blocks_of(documents: DataFrame, most_tokens: int) -> DataFrame:
 
 
 def answer(asked: pa.Table) -> pa.Table:
-    """Count a shard's words and n-grams over all blocks, and answer every block."""
-    rows = asked.to_pylist()
-
-    def counted(keys: str, seen: str) -> tuple[np.ndarray, np.ndarray]:
-        every = np.concatenate([np.frombuffer(r[keys], np.uint64) for r in rows])
-        counts = np.concatenate([np.frombuffer(r[seen], np.uint32) for r in rows])
-        every, counts = every[counts > 0], counts[counts > 0]
-        order = np.argsort(every)
-        every, counts = every[order], counts[order].astype(np.int64)
-        first = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.zeros(0, np.int64)
-        return every[first], np.add.reduceat(counts, first) if len(first) else counts
-
-    words, word_counts = counted("words", "word_seen")
+    """Count a shard's n-grams of one length over all blocks, and answer every block.
+
+    Words are answered with their counts, longer n-grams with quantised probabilities.
+    """
+    length, shard = asked["length"][0].as_py(), asked["shard"][0].as_py()
+    wanted = [unpack_keys(keys.as_py()) for keys in asked["keys"]]
+    counts = np.concatenate([from_planes(zlib.decompress(seen.as_py()), np.uint32) for seen in asked["seen"]])
+    every = np.concatenate(wanted)[counts > 0]
+    order = np.argsort(every)
+    every, counts = every[order], counts[counts > 0][order].astype(np.int64)
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.zeros(0, np.int64)
+    known, counts = every[first], np.add.reduceat(counts, first) if len(first) else counts
+
+    def count_of(keys: np.ndarray) -> np.ndarray:
+        if not len(known):
+            return np.zeros(len(keys), np.uint32)
+        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[place] == keys, counts[place], 0).astype(np.uint32)
+
     with tempfile.TemporaryFile() as file:
-        trie = Trie(*counted("keys", "seen"), file)
-        out = []
-        for row in rows:
-            wanted = np.frombuffer(row["words"], np.uint64)
-            place = np.minimum(np.searchsorted(words, wanted), max(len(words) - 1, 0))
-            found = np.where(words[place] == wanted, word_counts[place], 0) if len(words) else np.zeros(len(wanted))
-            codes = trie.codes_of(np.frombuffer(row["keys"], np.uint64))
-            out.append((row["block"], row["shard"], len(words), found.astype(np.uint32).tobytes(), codes.tobytes()))
-    names = ["block", "shard", "distinct", "word_counts", "codes"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+        look_up = count_of if length == 1 else Trie(known, counts, file).codes_of
+        replies = [zlib.compress(planes(look_up(keys)), 1) for keys in wanted]
+    same = lambda value: pa.array([value] * len(wanted), pa.int64())
+    return pa.table(
+        {
+            "block": asked["block"],
+            "length": same(length),
+            "shard": same(shard),
+            "distinct": same(len(known)),
+            "reply": pa.array(replies, pa.binary()),
+        }
+    )
 
 
 def score_texts(
-    documents: DataFrame, train: str = "train", order: int = 2, growth: float = 0.95, block_tokens: int = 1_500_000
+    documents: DataFrame, train: str = "train", order: int = 3, growth: float = 0.95, block_tokens: int = 1_500_000
 ) -> DataFrame:
     """Train on the documents whose ``train`` column is true and score all of them.
 
@@ -319,32 +345,33 @@ def score_texts(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                block = Block({c: batch[c][row].as_py() for c in ("tokens", "words", "lengths", "train")}, order, shards)
-                parts = list(zip(*block.messages()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["block"].take(pa.array([row] * shards)), pa.array(range(shards), pa.int64())]
-                    + [pa.array(part, pa.binary()) for part in parts],
-                    ["block", "shard", "words", "word_seen", "keys", "seen"],
-                )
-
-    asked = blocks.mapInArrow(ask, "block bigint, shard bigint, words binary, word_seen binary, keys binary, seen binary")
-    answers = asked.groupBy("shard").applyInArrow(
-        answer, "block bigint, shard bigint, distinct bigint, word_counts binary, codes binary"
+                block = Block({c: batch[c][row].as_py() for c in ("tokens", "words", "lengths", "train")}, shards)
+                number = batch["block"].take(pa.array([row] * shards))
+                for length in range(1, order + 1):
+                    parts = [pa.array(part, pa.binary()) for part in zip(*block.messages(length))]
+                    yield pa.RecordBatch.from_arrays(
+                        [number, pa.array([length] * shards, pa.int64()), pa.array(range(shards), pa.int64()), *parts],
+                        ["block", "length", "shard", "keys", "seen"],
+                    )
+
+    asked = blocks.mapInArrow(ask, "block bigint, length bigint, shard bigint, keys binary, seen binary")
+    answers = asked.groupBy("length", "shard").applyInArrow(
+        answer, "block bigint, length bigint, shard bigint, distinct bigint, reply binary"
     )
     answers = materialize(answers, "ngram_answers").df
-    distinct = int(answers.groupBy("shard").agg(F.max("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0)
+    distinct = int(answers.where("length = 1").groupBy("shard").agg(F.max("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                block = Block({c: batch[c][row].as_py() for c in ("tokens", "words", "lengths", "train")}, order, shards)
-                columns = block.scores(batch["answers"][row].as_py(), total, distinct, growth)
+                block = Block({c: batch[c][row].as_py() for c in ("tokens", "words", "lengths", "train")}, shards)
+                columns = block.scores(batch["answers"][row].as_py(), order, total, distinct, growth)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_ids"][row].values, *map(pa.array, columns)],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score"],
                 )
 
-    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "word_counts", "codes")).alias("answers"))
+    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("length", "shard", "reply")).alias("answers"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     scored = blocks.join(gathered.hint("merge"), "block").mapInArrow(
         score, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"

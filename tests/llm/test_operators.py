@@ -179,6 +179,21 @@ def test_model_prefers_known_word_order(spark, nothing):
     assert language_model.score_texts(nothing.selectExpr("doc_id", "text", "true as train")).count() == 0
 
 
+def test_model_knows_word_triples(spark):
+    rows = [(i, text, True) for i in range(20) for text in ("red fox runs", "old fox sleeps")]
+    rows += [(100, "red fox runs", False), (101, "red fox sleeps", False)]  # every pair is as frequent in both
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, train boolean")).toPandas()
+    by_id = scored.set_index("doc_id")
+    assert by_id.score[100] > by_id.score[101] + 0.3
+
+
+def test_packed_keys_come_back():
+    keys = np.random.default_rng(6).integers(0, 2**64, 1000, dtype=np.uint64)
+    scattered = np.sort(language_model.mix(keys))
+    assert set(language_model.unpack_keys(language_model.pack_keys(scattered)).tolist()) == set(keys.tolist())
+    assert len(language_model.unpack_keys(b"")) == 0
+
+
 def test_toxicity_tolerates_changed_insults(spark, docs, rows, nothing):
     # Invented texts; "grobnik" is a made-up insult.
     rng = random.Random(4)
