@@ -30,13 +30,14 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.lit(None).cast("struct<rule:string,verdict:string>") if fitting is None else fitting
 
 
-def template_tree(paths: DataFrame, depth: int, most_children: int, least_pages: int, deviation: float) -> DataFrame:
+def template_tree(paths: DataFrame, depth: int, most_children: int, deviation: float) -> DataFrame:
     """Add ``template`` to a table of hosts, segments, pages, labelled and bad.
 
-    Level by level, a segment joins its parent's wildcard branch if the parent has
-    many children, if it has few pages, or if it has labels and its share of bad
-    pages is within ``deviation`` standard errors of its parent's.  All others stay
-    branches of their own.
+    Level by level, a segment joins its parent's wildcard branch ``*`` if the parent has
+    many children.  Otherwise labelled segments whose share of bad pages is within
+    ``deviation`` standard errors of their parent's form one branch, ``?``, a name that
+    no path can hold.  All others stay branches of their own: however few pages they
+    have, unlabelled ones are not judged by labels that their siblings got.
     """
     tree = paths.withColumn("template", F.lit(""))
     for level in range(depth):
@@ -49,11 +50,13 @@ def template_tree(paths: DataFrame, depth: int, most_children: int, least_pages:
         share = (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)
         error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
         similar = F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - share) <= deviation * error
-        own = (F.col("children") <= most_children) & (F.col("pages") >= least_pages)
-        own = own & ((F.col("labelled") == 0) | ~similar)
-        named = branches.join(parents, ["host", "template"]).select(
-            *branch, F.when(F.col("segment").isNull(), "").when(own, F.col("segment")).otherwise("*").alias("name")
+        name = (
+            F.when(F.col("segment").isNull(), "")
+            .when(F.col("children") > most_children, "*")
+            .when((F.col("labelled") > 0) & similar, "?")
+            .otherwise(F.col("segment"))
         )
+        named = branches.join(parents, ["host", "template"]).select(*branch, name.alias("name"))
         named = named.withColumnsRenamed({c: f"_{c}" for c in branch})
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in branch]
         tree = tree.join(named, same[0] & same[1] & same[2]).withColumn("template", F.concat_ws("/", "template", "name"))
@@ -66,7 +69,6 @@ def judge_urls(
     rules: Sequence[Rule],
     depth: int = 3,
     most_children: int = 200,
-    least_pages: int = 5,
     deviation: float = 2.0,
     prior_pages: float = 5.0,
     reject_purity: float = 0.8,
@@ -99,7 +101,7 @@ def judge_urls(
     counts = read.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("bad")
     )
-    tree = template_tree(counts, depth, most_children, least_pages, deviation)
+    tree = template_tree(counts, depth, most_children, deviation)
     corpus = tree.agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")).first()
     overall = corpus["bad"] / corpus["labelled"] if corpus["labelled"] else 0.0
     purity = (F.col("bad") + prior_pages * overall) / (F.col("labelled") + prior_pages)

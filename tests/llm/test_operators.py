@@ -217,3 +217,12 @@ def test_url_rules_and_templates(spark):
         4: ("xa.com", "/x/", "com/", "allow"),
         5: ("c.org", "/p", None, "allow"),
     }
+
+
+def test_url_verdicts_do_not_depend_on_the_number_of_pages(spark):
+    rules = [("block", "net", "/es/"), ("block", "net", "/fr/")]
+    paths = ["es/a", "es/b", "es/c", "fr/a", "fr/b", "fr/c", "de/a", "de/b"]
+    for times in (1, 10):
+        pages = [(i, f"http://small.net/{path}") for i, path in enumerate(paths * times)]
+        found = urls.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string"), rules).collect()
+        assert {r["path"] for r in found if r["verdict"] == "allow"} == {"/de/a", "/de/b"}
