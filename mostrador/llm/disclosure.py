@@ -98,7 +98,7 @@ def revealing_words(
     ``mentions`` has the distinct texts with their spans.  A word counts for an
     entity when it lies within ``reach`` characters of it, once per different
     surrounding, so that copies of one passage are a single observation; it needs
-    ``support`` of them.
+    ``support`` of them.  How common a word is counts different texts only, too.
     """
     span = F.explode("spans").alias("span")
     left = F.substring("text", F.greatest(F.col("span.start") - reach, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(reach)))
@@ -120,12 +120,19 @@ def revealing_words(
     )
     pairs = materialize(pairs, "entity_words").df
     corpus_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("_text", F.xxhash64("text"))
+    # Stored, so that Spark knows its size: usually far smaller than the documents.
+    repeated = texts.groupBy("_text").agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = materialize(repeated, "repeated_texts").df
+    # The copies of a text share one observation.
     spread = (
-        documents.select(F.explode(corpus_words).alias("word"))
+        texts.join(repeated, "_text", "left")
+        .select(F.explode(corpus_words).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
         .groupBy("word")
-        .agg(F.count("*").alias("n_word"))
+        .agg(F.round(F.sum("part")).alias("n_word"))
     )
-    total = F.lit(float(max(documents.count(), 2)))
+    surplus = repeated.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    total = F.lit(float(max(documents.count() - surplus, 2)))
     carried = F.log2(total / F.col("n_entity"))
     shared = F.log2(F.col("n_both") * total / (F.greatest("n_word", "n_both") * F.col("n_entity")))
     disclosed = shared / F.greatest(carried, F.lit(1.0))

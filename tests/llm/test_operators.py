@@ -105,6 +105,15 @@ def test_words_that_reveal_an_entity(spark):
     assert "zorblax" in words and "today" not in words
 
 
+def test_copies_do_not_hide_revealing_words(spark):
+    # The same kind of invented nickname and address; one of the texts has a thousand copies.
+    texts = [f"{w} zorblax wrote from zor@x.example {w} today" for w in ("alpha", "beta", "gamma", "delta")]
+    texts += [f"plain words number {i} wrote today" for i in range(60)] + texts[:1] * 1000
+    found = disclosure.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    words = {s["found"] for r in found.collect() for s in r["spans"] if s["kind"] != "email"}
+    assert "zorblax" in words and "today" not in words
+
+
 def test_packing_round_trip(docs, rows, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     packed = packing.pack(docs, folder, capacity=64, with_ids=True).toPandas()
