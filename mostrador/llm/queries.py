@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each takes a session and the folder of the tables.
 
 The jobs read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality, toxic) and ``pages`` (page_id, url, html) as Parquet.
+quality, toxic), ``pages`` (page_id, url, html) and ``benchmark`` (text) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import disclosure, language_model, mixing, packing, phrases, quality, sharding, simhash, toxicity, urls
+from . import byte_pairs, disclosure, language_model, mixing, packing, phrases, quality, resampling, sharding, simhash
+from . import toxicity, urls
 from .common import read_corpus
 
 
@@ -121,3 +122,20 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(documents).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, with digests of the tokens and of the text they stand for."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(read_corpus(spark, folder), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("content", 256).alias("decoded_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth of the documents that is drawn by it."""
+    return resampling.resample(read_corpus(spark, folder), read_corpus(spark, folder, "benchmark"))
