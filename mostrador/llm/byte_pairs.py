@@ -21,13 +21,14 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import portions
 from .packing import PATTERN
 
 NEVER = 1 << 60
-# Text that one task cuts into words together.
-CHARACTERS_AT_ONCE = 4_000_000
+# Bytes of text that one task cuts into words together.
+TEXT_AT_ONCE = 2_000_000
 # Pieces up to SHORT_PIECE characters are encoded side by side, this many together.
-SHORT_PIECE, PIECES_AT_ONCE = 40, 50_000
+SHORT_PIECE, PIECES_AT_ONCE = 40, 20_000
 # Pairs of tokens whose answers are kept.
 MOST_PAIRS = 1_000_000
 
@@ -240,7 +241,7 @@ class TextEncoder:
     LOOSE_SPACE = re.compile(r" (?=\s|$)")
     SYMBOL = "\N{BULLET}"
 
-    def __init__(self, path: str, kept: int = 600_000):
+    def __init__(self, path: str, kept: int = 300_000):
         self.vocabulary = Vocabulary(path)
         self.pattern = regex.compile(PATTERN)
         self.letter = regex.compile(r"[\p{L}\p{N}]")
@@ -320,15 +321,9 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = text_encoder(vocabulary)
-        for batch in batches:
-            doc_ids, texts, size, first = batch.column("doc_id"), [], 0, 0
-            for row, text in enumerate(batch.column("text")):
-                texts.append(text.as_py() or "")
-                size += len(texts[-1])
-                if size >= CHARACTERS_AT_ONCE or row == batch.num_rows - 1:
-                    ids = pa.array(to_ids(texts), pa.binary())
-                    yield pa.RecordBatch.from_arrays([doc_ids[first : row + 1], ids], ["doc_id", "ids"])
-                    texts, size, first = [], 0, row + 1
+        for batch in portions(batches, TEXT_AT_ONCE):
+            ids = pa.array(to_ids([text.as_py() or "" for text in batch.column("text")]), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     rows = documents.select("doc_id", "text")
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")

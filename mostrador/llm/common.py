@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +62,17 @@ def running_total(
     )
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` again, with about ``size`` bytes of ``text`` at a time; longer texts stay whole."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+        part = (np.cumsum(lengths) - lengths) // size
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for first, last in zip(cuts, cuts[1:]):
+            if last > first:
+                yield batch.slice(first, last - first)
+
+
 def slices_for(rows: int, rows_per_slice: int = 2_000) -> int:
     """How many intervals keep about ``rows_per_slice`` rows of a uniform position in each."""
     return max(1, -(-rows // rows_per_slice))

@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import portions
+
 # A prime with roots of unity of every order up to 2**27, and a generator of its field.
 PRIME, GENERATOR = 2013265921, 31
-# Words searched together, and numbers transformed together, by one task.
-WORDS_AT_ONCE, NUMBERS_AT_ONCE = 300_000, 1 << 20
+# Numbers transformed together by one task.
+NUMBERS_AT_ONCE = 1 << 20
 
 
 @lru_cache(maxsize=None)
@@ -208,20 +210,13 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts, waiting, first = batch.column("doc_id"), [], 0, 0
-            for row, text in enumerate(batch.column("text")):
-                texts.append((text.as_py() or "").encode().split())
-                waiting += len(texts[-1])
-                if waiting >= WORDS_AT_ONCE or row == batch.num_rows - 1:
-                    runs = list(_search(texts))
-                    listed = [[{"start": s, "length": e - s, "period": p} for s, e, p in r.tolist()] for r in runs]
-                    kept = pa.array([_collapse(*both) for both in zip(texts, runs)], pa.binary())
-                    yield pa.RecordBatch.from_arrays(
-                        [ids[first : row + 1], pa.array(listed, RUNS), kept.cast(pa.string())],
-                        ["doc_id", "runs", "collapsed"],
-                    )
-                    texts, waiting, first = [], 0, row + 1
+        for batch in portions(batches):
+            texts = [(text.as_py() or "").encode().split() for text in batch.column("text")]
+            runs = list(_search(texts))
+            listed = [[{"start": s, "length": e - s, "period": p} for s, e, p in r.tolist()] for r in runs]
+            kept = pa.array([_collapse(*both) for both in zip(texts, runs)], pa.binary())
+            columns = [batch.column("doc_id"), pa.array(listed, RUNS), kept.cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "runs", "collapsed"])
 
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from ..operators.keys import dense_keys
 from ..operators.materialize import materialize
+from .common import portions
 
 # Bytes of a feature that are hashed together; longer features are folded block by block.
 BLOCK = 64
+# Bytes whose contributions are held at once.
+BYTES_AT_ONCE = 2_000_000
 
 
 def _crc(content: bytes, before: int = 0) -> int:
@@ -51,6 +54,10 @@ def crc32_of_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     if not len(starts):
         return np.zeros(0, np.uint32)
     sizes = ends - starts
+    if len(starts) > 1 and sizes.sum() > BYTES_AT_ONCE:
+        half = len(starts) // 2
+        halves = (starts[:half], ends[:half]), (starts[half:], ends[half:])
+        return np.concatenate([crc32_of_spans(content, *part) for part in halves])
     # Blocks are counted from a span's end, so only its first one can be short.
     blocks = -(-sizes // BLOCK)
     last = np.cumsum(blocks)
@@ -115,7 +122,7 @@ def bucket_counts(texts: DataFrame, longest: int, buckets: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             counts += np.bincount(word_features(batch.column("text"), longest, buckets)[2], minlength=buckets)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "features"])
@@ -153,7 +160,7 @@ def resample(
     gains = np.array([math.floor(1000 * math.log(ratio)) for ratio in ratios.tolist()])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             words, rows, hashes = word_features(batch.column("text"), longest, buckets)
             weights = np.zeros(batch.num_rows, np.int64)
             np.add.at(weights, rows, gains[hashes])
