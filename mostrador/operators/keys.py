@@ -91,10 +91,32 @@ def dense_keys(
     """Add ``key`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
     The ordering must be unique per row.  The numbering does not depend on
-    how the input is partitioned or read.
+    how the input is partitioned or read.  The rows are shuffled once, into sorted
+    ranges that are stored; what follows reads them as they lie.
     """
-    numbered = exclusive_prefix_sum(df, order_by, F.lit(1).cast("bigint"), "_prefix", partitions)
-    return numbered.withColumn(key, (F.col("_prefix") + F.lit(start)).cast("bigint")).drop("_prefix")
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = _columns(order_by)
+    # The built-in id counts the rows of each sorted range from 0, above the range's number.
+    ranged = materialize(
+        df.repartitionByRange(max(1, partitions), *cols)
+        .sortWithinPartitions(*cols)
+        .withColumn("_place", F.monotonically_increasing_id()),
+        "ranges",
+    ).df.withColumn("_range", F.shiftright("_place", 33))
+    # One row per range: bounded by the partition count, so broadcasting it is safe.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_range")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(key, (F.col("_offset") + place + F.lit(start)).cast("bigint"))
+        .drop("_range", "_place", "_offset")
+    )
 
 
 def rows_before(df: DataFrame, value: str, ascending: bool = True, out: str = "rows_before") -> DataFrame:

@@ -16,9 +16,7 @@ from __future__ import annotations
 
 import logging
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,15 +88,27 @@ def refresh_from_files(spark: SparkSession, files: str, target_folder: str, sep:
 # ------------------------------------------------------------------ export
 
 
-@F.pandas_udf(T.StringType())
-def plain_decimal(x: pd.Series) -> pd.Series:
-    """Shortest round-tripping decimal text without exponent, at least one
-    digit after the point."""
-    return x.map(
-        lambda v: None
-        if v is None or (isinstance(v, float) and np.isnan(v))
-        else np.format_float_positional(v, unique=True, trim="0")
-    )
+def plain_decimal(x: Column) -> Column:
+    """The fewest digits that read back to the same double, without exponent and with at
+    least one digit after the point; NULL for values that are no number.
+
+    15 significant digits are enough for most values and 17 for all.
+    """
+    tries = [F.format_string(f"%.{digits - 1}e", x) for digits in (15, 16, 17)]
+    shortest = F.coalesce(*[F.when(text.try_cast("double") == x, text) for text in tries])
+
+    def written_out(text: Column) -> Column:
+        power = F.substring_index(text, "e", -1).cast("int")
+        digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "e", 1), "[-.]", ""), "0+$", "")
+        zeros = lambda n: F.repeat(F.lit("0"), n)
+        padded = F.concat(digits, zeros(F.greatest(power + 2 - F.length(digits), F.lit(0))))
+        split = F.concat_ws(".", F.substring(padded, F.lit(1), power + 1), F.substring(padded, power + 2, F.length(padded)))
+        small = F.concat(F.lit("0."), zeros(-power - 1), digits)
+        return F.concat(F.when(x < 0, "-").otherwise(""), F.when(power < 0, small).otherwise(split))
+
+    # An array of one value holds it, so that its many uses do not format the number again.
+    written = F.get(F.transform(F.array(shortest), written_out), 0)
+    return F.when(x == 0, x.cast("string")).when(~F.isnan(x), written)
 
 
 def _field(col: str, dtype: T.DataType, timestamp_dates: set[str]) -> F.Column:
@@ -131,13 +141,17 @@ def export_lines(df: DataFrame) -> DataFrame:
 
 
 def export_warehouse_csv(tables: dict[str, DataFrame], target_folder: str) -> DataFrame:
-    """Write each table as headerless text and return (table, line) rows read back."""
+    """Write each table as headerless text and return its records as (table, line) rows.
+
+    A record with a line break inside a field is one row, though it takes two lines of text.
+    """
     spark = next(iter(tables.values())).sparkSession
 
     def dump(name: str) -> DataFrame:
         version = VersionedTable(spark, f"{target_folder.rstrip('/')}/{name}")
-        version.write(export_lines(tables[name]), fmt="text")
-        return spark.read.text(version.current_path()).select(F.lit(name).alias("table"), F.col("value").alias("line"))
+        lines = export_lines(tables[name])
+        version.write(lines, fmt="text")
+        return lines.select(F.lit(name).alias("table"), "line")
 
     frames = run_together([lambda n=name: dump(n) for name in WAREHOUSE_TABLES])
     out = frames[0]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import LOAD_LEVELS, MONEY_LIMIT, TABLES
-from .tables import LENIENT_DATES, conform, empty_table
+from .tables import LENIENT_DATES, conform, date_text, empty_table
 
 CORRUPT = "_corrupt_record"
 # Text no field holds: an unquoted empty field reads as this (then NULL),
@@ -110,8 +110,7 @@ def typed(raw: DataFrame, table: str, lenient: Collection[str] = ()) -> DataFram
         target = T.DecimalType(38, 2) if isinstance(t, T.DecimalType) else t
         text = F.col(c)
         if isinstance(t, T.DateType):
-            # The cast alone also takes a bare year, or a date with text after it.
-            text = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text)
+            text = date_text(text)
         value = text.try_cast(target) if not isinstance(t, T.StringType) else text
         casts[c] = value
         if not isinstance(t, T.StringType) and c not in lenient:

@@ -7,11 +7,10 @@ write is seen whole or not at all and nothing is deleted.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from .files import filesystem, path_exists
@@ -41,16 +40,20 @@ class MonthlyTable:
         fs, path = filesystem(self.spark, f"{self.folder}/{name}")
         parts = [part.getPath().getName() for part in fs.listStatus(path)]
         months = sorted(part.removeprefix("month=") for part in parts if part.startswith("month="))
-        record = self.spark.createDataFrame([(time.time_ns(), name, months)], LOG_SCHEMA)
+        version = max((r["version"] for r in self._log()), default=0) + 1
+        record = self.spark.createDataFrame([(version, name, months)], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.folder}/_months")
         return months
 
+    def _log(self) -> list[Row]:
+        """One record per write."""
+        if not path_exists(self.spark, f"{self.folder}/_months"):
+            return []
+        return self.spark.read.schema(LOG_SCHEMA).json(f"{self.folder}/_months").collect()
+
     def parts(self) -> dict[str, str]:
         """The folder that holds each month's current rows."""
-        if not path_exists(self.spark, f"{self.folder}/_months"):
-            return {}
-        records = self.spark.read.schema(LOG_SCHEMA).json(f"{self.folder}/_months").collect()
-        ordered = sorted(records, key=lambda r: r["version"])
+        ordered = sorted(self._log(), key=lambda r: r["version"])
         return {month: f"{self.folder}/{r['folder']}/month={month}" for r in ordered for month in r["months"]}
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import TABLES
 
@@ -16,14 +17,25 @@ def table_path(folder: str, table: str) -> str:
 LENIENT_DATES = {"delivery_date"}
 
 
+def date_text(text: Column) -> Column:
+    """``text`` where it is written as year, month and day, else NULL.
+
+    A cast to a date alone also takes a bare year, or a date with text after it.
+    """
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text)
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast to the declared schema and order; absent columns become typed NULLs."""
-    present = set(df.columns)
+    present = {field.name: field.dataType for field in df.schema.fields}
 
     def typed(name: str, dtype) -> Column:
         if name not in present:
             return F.lit(None).cast(dtype)
-        return F.col(name).try_cast(dtype) if name in LENIENT_DATES else F.col(name).cast(dtype)
+        if name not in LENIENT_DATES:
+            return F.col(name).cast(dtype)
+        is_text = isinstance(present[name], T.StringType)
+        return (date_text(F.col(name)) if is_text else F.col(name)).try_cast(dtype)
 
     return df.select(*[typed(name, dtype).alias(name) for name, dtype in TABLES[table].columns])
 

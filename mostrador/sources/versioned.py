@@ -11,7 +11,6 @@ removes them.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,7 +39,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, fmt: str = "parquet") -> int:
         """Store ``df`` as the newest version; returns the rows written."""
-        version = time.time_ns()
+        version = max((number for number, _, _ in self.versions()), default=0) + 1
         name = f"version={version}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).save(f"{self.folder}/{name}")

@@ -3,6 +3,8 @@ single-machine answers, whatever the input partitioning."""
 
 import random
 
+from pyspark.sql import functions as F
+
 from mostrador.operators.keys import dense_keys, rows_before
 
 
@@ -64,3 +66,11 @@ def test_fact_ids_do_not_depend_on_partitioning(spark, sf001):
     assert ids == list(range(1, len(ids) + 1))
     lines = [y for _, y in a]
     assert lines == sorted(lines)
+
+
+def test_dense_keys_shuffle_the_rows_once(spark):
+    keyed = dense_keys(spark.range(1000).withColumn("wide", F.lit("x")), ["id"], "k")
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    # What is left to do reads the stored ranges; only their row counts are exchanged.
+    assert not [part for part in plan.split("Exchange")[1:] if "wide" in part.splitlines()[0]]
+    assert "hashpartitioning(id" not in plan and keyed.where("k <> id + 1").count() == 0

@@ -172,3 +172,20 @@ def test_unreadable_delivery_dates_become_null(spark):
     texts = spark.createDataFrame([(1, "2024-01-31"), (2, "soon")], "shipment_id bigint, delivery_date string")
     found = conform(texts, "shipments").select("shipment_id", "delivery_date")
     assert rows(found) == [(1, dt.date(2024, 1, 31)), (2, None)]
+
+
+def test_export_keeps_line_breaks_and_shortest_numbers(spark, tmp_out):
+    # The customer and the numbers are made up for the test.
+    customer = spark.createDataFrame([(1, "Ana", "Calle 1,\nCórdoba")], "customer_id bigint, name string, address string")
+    numbers = spark.createDataFrame([(v,) for v in [0.1 + 0.2, 1e-7, -1234.5, 3e22, 0.0, None]], "x double")
+    tables = {name: numbers for name in refresh.WAREHOUSE_TABLES} | {"dim_customer": customer}
+    lines = refresh.export_warehouse_csv(tables, tmp_out).collect()
+    assert [r["line"] for r in lines if r["table"] == "dim_customer"] == ['1,Ana,"Calle 1,\nCórdoba"']
+    written = sorted(r["line"] for r in lines if r["table"] == "fact_sales")
+    assert written == sorted(["0.30000000000000004", "0.0000001", "-1234.5", "30000000000000000000000.0", "0.0", ""])
+
+
+def test_unclear_dates_in_text_columns_are_unknown(spark):
+    dates = spark.createDataFrame([("2024",), ("2024-01-31 junk",), ("2024-01-31",), (None,)], "delivery_date string")
+    read = conform(dates, "shipments").collect()
+    assert [r["delivery_date"] for r in read] == [None, None, dt.date(2024, 1, 31), None]
