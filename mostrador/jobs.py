@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators.materialize import materialize
 from .plans import customers as cust
 from .plans import mining, models, purchasing, quality, refresh, sales
 from .plans import operations as ops
@@ -305,6 +306,28 @@ def reorder_plan_job(spark: SparkSession, folder: str) -> DataFrame:
     return purchasing.reorder_plan(s["products"], warehouse(spark, folder).fact_dated(), lead_times, on_order)
 
 
+def cost_as_of_sale_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    sold = warehouse(spark, folder).sales_dated()
+    return purchasing.cost_as_of_sale(sold, s["purchase_lines"], s["purchase_orders"])
+
+
+def stockout_periods_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    sold = warehouse(spark, folder).sales_dated()
+    return purchasing.stockout_periods(sold, s["purchase_receipts"], s["purchase_lines"])
+
+
+def unallocated_payments_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return ops.unallocated_payments(s["payments"], s["invoices"])
+
+
+def order_process_paths_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return ops.order_process_paths(s["sales_orders"], s["invoices"], s["payments"], s["shipments"])
+
+
 def order_status_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return ops.order_status_mix(Sources(spark, folder)["sales_orders"])
 
@@ -380,6 +403,15 @@ def frequent_itemsets_job(spark: SparkSession, folder: str) -> DataFrame:
     return mining.frequent_itemsets(warehouse(spark, folder).fact_sales)
 
 
+def purchase_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.purchase_sequences(warehouse(spark, folder).fact_dated())
+
+
+def daily_sketches_job(spark: SparkSession, folder: str) -> DataFrame:
+    sketches = materialize(mining.daily_customers(Sources(spark, folder)["sales_orders"]), "daily_customers").df
+    return mining.customers_in_spans(sketches)
+
+
 # ------------------------------------------------------------ models
 
 
@@ -387,6 +419,10 @@ def demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return models.demand_forecast(warehouse(spark, folder).fact_dated())
 
 
+def coherent_forecasts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return models.coherent_forecasts(warehouse(spark, folder).fact_dated(), Sources(spark, folder)["products"])
+
+
 def delivery_days_model_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
     _, city_map = cust.dim_location_parsed(wh.dim_customer)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import squeeze_spaces, title_words, with_nfc
+from ..functions.text import squeeze_spaces, strip_accents, title_words, with_nfc
 from ..operators.keys import dense_keys
 from ..operators.materialize import materialize
 from ..session import checkpoint_dir
@@ -156,3 +156,90 @@ def customer_identity_components(customers: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("component_id"), "component_size"
     )
+
+
+# Edits that two spellings of a name or an address may be apart.
+MOST_EDITS = 2
+
+
+def compared_text(c):
+    """Lower case without accents; every run of other characters than letters and digits is one space."""
+    return F.trim(F.regexp_replace(strip_accents(F.lower(c)), r"[^\p{L}\p{N}]+", " "))
+
+
+def _segments(text):
+    """The text's length and its ``MOST_EDITS + 1`` even parts, by number."""
+    size, parts = F.length(text), MOST_EDITS + 1
+    start = lambda i: F.floor(size * i / parts).cast("int")
+    return F.array(
+        *[F.struct(size.alias("size"), F.lit(i).alias("part"), F.substring(text, start(i) + 1, start(i + 1) - start(i)).alias("piece"))
+          for i in range(parts)]
+    )
+
+
+def _possible_segments(text):
+    """Parts, as ``_segments`` gives them, of which any text within ``MOST_EDITS`` has at least one.
+
+    Only texts up to this one's length are meant, so a pair is found from its longer text.
+    An edit spoils at most one part, so one part is left whole; with ``i`` parts before it, it
+    can be taken at most ``i`` places from where it was, and likewise counted from the end.
+    """
+    parts, tried = MOST_EDITS + 1, []
+    for shorter in range(parts):
+        size = F.length(text) - shorter
+        for i in range(parts):
+            start, end = (F.floor(size * k / parts).cast("int") for k in (i, i + 1))
+            for moved in range(max(-i, shorter - (MOST_EDITS - i)), min(i, shorter + (MOST_EDITS - i)) + 1):
+                fits = (start + moved >= 0) & (size >= 0) & (end + moved <= F.length(text))
+                piece = F.substring(text, start + moved + 1, end - start)
+                tried.append(F.when(fits, F.struct(size.alias("size"), F.lit(i).alias("part"), piece.alias("piece"))))
+    return F.array_distinct(F.array_compact(F.array(*tried)))
+
+
+def similar_customers(records: DataFrame) -> DataFrame:
+    """Pairs of records whose names and addresses differ by at most ``MOST_EDITS`` edits each.
+
+    The addresses must hold the same digits.  ``records`` holds customer_id, name and address;
+    those without a name or an address are left out.
+
+    Similar addresses are sought among the distinct ones, through a part that both have.  A
+    record then meets only records at such an address whose names share a part too, so
+    neither a frequent name nor an address of very many customers brings all its records
+    together.  Parts only choose what is compared: no pair is missed.
+    """
+    texts = materialize(
+        records.select("customer_id", compared_text(F.col("name")).alias("name"), compared_text(F.col("address")).alias("address"))
+        .where(F.col("name").isNotNull() & F.col("address").isNotNull()),
+        "compared_customers",
+    ).df
+    addresses = texts.select("address", F.regexp_replace("address", "[^0-9]", "").alias("digits")).distinct()
+    near = (
+        addresses.withColumn("key", F.explode(_possible_segments(F.col("address"))))
+        .join(addresses.select(F.col("address").alias("other"), "digits", F.explode(_segments(F.col("address"))).alias("key")), ["digits", "key"])
+        .select("address", "other")
+        .distinct()
+        .withColumn("address_edits", F.levenshtein("address", "other", MOST_EDITS))
+        .where(F.col("address_edits") >= 0)
+    )
+    # Names are compared from the longer one, so similar addresses are needed both ways.
+    turned = near.select(F.col("other").alias("address"), F.col("address").alias("other"), "address_edits")
+    near = materialize(near.unionByName(turned).distinct(), "similar_addresses").df
+    left = texts.join(near, "address").select(
+        "customer_id", "name", F.col("other").alias("address"), "address_edits", F.explode(_possible_segments(F.col("name"))).alias("key")
+    )
+    right = texts.select(
+        F.col("customer_id").alias("other_id"), F.col("name").alias("other_name"), "address", F.explode(_segments(F.col("name"))).alias("key")
+    )
+    return (
+        left.join(right, ["address", "key"])
+        .where(F.col("customer_id") != F.col("other_id"))
+        .withColumn("name_edits", F.levenshtein("name", "other_name", MOST_EDITS))
+        .where(F.col("name_edits") >= 0)
+        .select(
+            F.least("customer_id", "other_id").alias("customer_a"),
+            F.greatest("customer_id", "other_id").alias("customer_b"),
+            "name_edits",
+            "address_edits",
+        )
+        .distinct()
+    )

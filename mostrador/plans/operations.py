@@ -350,3 +350,92 @@ def cancellation_rate_by_product(order_lines: DataFrame, sales_orders: DataFrame
         .agg(F.count(F.lit(1)).alias("orders"), F.count_if("cancelled").alias("cancelled"))
         .withColumn("rate", F.col("cancelled") / F.col("orders"))
     )
+
+
+def unallocated_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Payments that name no invoice, each with the open invoice it most likely settles.
+
+    A payment fits an open invoice of exactly its amount that is not younger.  The pair with the
+    fewest days between them is matched first (ties: lower payment, then lower invoice), then
+    the next among the rest.  That is the same as giving each payment, in order of time, the
+    last invoice of its amount that is still open: the invoices of one amount form a stack.
+
+    The height of each stack follows from the counts per day, so it is computed over one row
+    for each amount and day.  An invoice is then matched by the payment that takes the stack
+    back to the height below it.  At one height there are at most two rows a day, so an amount
+    on which many invoices are open is spread over many tasks.
+    """
+    cents = lambda amount: F.round(amount * 100).cast("bigint")
+    stray = payments.distinct().join(invoices.select("invoice_id"), "invoice_id", "left_anti")
+    stray = stray.select("payment_id", "payment_date", "amount", cents(F.col("amount")).alias("cents"))
+    open_invoices = invoice_balances(invoices, payments).where(F.col("balance") > 0)
+    nothing = F.lit(None).cast("bigint")
+    events = open_invoices.select(
+        cents(F.col("balance")).alias("cents"), F.col("invoice_date").alias("day"), "invoice_id", nothing.alias("payment_id")
+    ).unionByName(stray.select("cents", F.col("payment_date").alias("day"), nothing.alias("invoice_id"), "payment_id"))
+    days = Window.partitionBy("cents").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    heights = (
+        events.groupBy("cents", "day")
+        .agg(F.count("invoice_id").alias("opened"), F.count("payment_id").alias("paid"))
+        .withColumn("change", F.col("opened") - F.col("paid"))
+        .withColumn("total", F.sum("change").over(days))
+        .withColumn("height", F.col("total") - F.least(F.min("total").over(days), F.lit(0)))
+        .select("cents", "day", "opened", F.coalesce(F.lag("height").over(Window.partitionBy("cents").orderBy("day")), F.lit(0)).alias("before"))
+    )
+    # Of one day's invoices the lowest id lies on top, and the lowest payment takes it.
+    is_invoice = F.col("invoice_id").isNotNull()
+    in_day = Window.partitionBy("cents", "day", is_invoice).orderBy(F.desc("invoice_id"), "payment_id")
+    place = F.row_number().over(in_day)
+    levelled = events.withColumn("place", place).join(heights, ["cents", "day"]).withColumn(
+        "level", F.col("before") + F.when(is_invoice, F.col("place")).otherwise(F.col("opened") - F.col("place") + 1)
+    )
+    level = Window.partitionBy("cents", "level").orderBy("day", F.desc(is_invoice))
+    settled = (
+        levelled.where(F.col("level") > 0)
+        .withColumns({"settles": F.lag("invoice_id").over(level), "invoice_day": F.lag("day").over(level)})
+        .where(F.col("payment_id").isNotNull())
+        .select("payment_id", F.col("settles").alias("invoice_id"), F.datediff("day", "invoice_day").alias("days"))
+    )
+    return stray.join(settled, "payment_id", "left").select(
+        "payment_id", "payment_date", F.col("amount").cast("double").alias("amount"), "invoice_id", "days"
+    )
+
+
+# What happens to an order, in the order in which events of one day are listed.
+ORDER_EVENTS = ["ordered", "invoiced", "shipped", "delivered", "paid"]
+
+
+def order_process_paths(
+    sales_orders: DataFrame, invoices: DataFrame, payments: DataFrame, shipments: DataFrame
+) -> DataFrame:
+    """The sequences of events that orders go through, with their number and mean duration.
+
+    Payments reach their order through the invoice.  All events are gathered by order, which
+    holds a handful of them, and orders are then counted by path.
+    """
+    dated = sales_orders.where(F.col("order_date").isNotNull())
+
+    def events(df: DataFrame, date: str, kind: str) -> DataFrame:
+        return df.where(F.col(date).isNotNull()).select(
+            "order_id", F.struct(F.col(date).alias("day"), F.lit(ORDER_EVENTS.index(kind)).alias("kind")).alias("event")
+        )
+
+    paid = payments.distinct().join(invoices.select("invoice_id", "order_id"), "invoice_id")
+    happened = (
+        events(invoices, "invoice_date", "invoiced")
+        .unionByName(events(shipments, "ship_date", "shipped"))
+        .unionByName(events(shipments, "delivery_date", "delivered"))
+        .unionByName(events(paid, "payment_date", "paid"))
+        .join(dated.select("order_id"), "order_id", "left_semi")
+        .unionByName(events(dated, "order_date", "ordered"))
+    )
+    orders = happened.groupBy("order_id").agg(F.sort_array(F.collect_list("event")).alias("events"))
+    names = F.array(*map(F.lit, ORDER_EVENTS))
+    first, last = F.col("events")[0]["day"], F.element_at("events", -1)["day"]
+    paths = orders.select(
+        F.transform("events", lambda e: F.get(names, e["kind"])).alias("path"), F.datediff(last, first).alias("days")
+    )
+    counted = paths.groupBy("path").agg(F.count(F.lit(1)).alias("orders"), F.avg("days").alias("avg_days"))
+    # One row per path, so far fewer than orders.
+    share = F.col("orders") / F.sum("orders").over(Window.partitionBy())
+    return counted.select("path", "orders", share.alias("share"), "avg_days")

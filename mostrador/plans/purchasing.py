@@ -1,13 +1,14 @@
-"""Goods received from suppliers: lead times, first-in first-out costs and reorder plans."""
+"""Goods received from suppliers: lead times, costs of sales, stock-outs and reorder plans."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import text_key
 from ..operators.joins import bounded_broadcast
 from ..operators.keys import prefix_sum_within
+from .warehouse import FALLBACK_COST_RATIO
 
 # Days of sales that a reorder plan looks back on.
 SALES_WINDOW_DAYS = 90
@@ -169,3 +170,90 @@ def reorder_plan(
         )
         .withColumn("reorder_units", F.when(short > 0, short).when(short <= 0, 0).cast("bigint"))
     )
+
+
+def cost_as_of_sale(sales: DataFrame, purchase_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Cost and margin of each sale at the latest purchase price known on its day.
+
+    ``sales`` holds line_id, order_id, product_id, quantity, unit_price and order_date.
+    Among the prices of one day the one with the highest purchase line counts.  A sale with no
+    earlier price costs a fixed share of its own price.
+
+    Prices are looked up once for every product and day with sales.  A product then has no
+    more rows than the calendar has days, however often it sells, and its sales are
+    joined back by product and day, which spreads them over many tasks.
+    """
+    known = purchase_lines.where(F.col("product_id").isNotNull() & F.col("unit_cost").isNotNull())
+    prices = (
+        known.join(purchase_orders.select("purchase_order_id", "order_date"), "purchase_order_id")
+        .where(F.col("order_date").isNotNull())
+        .groupBy("product_id", "order_date")
+        .agg(F.max_by(F.struct(F.col("unit_cost").cast("double").alias("cost"), "order_date"), "line_id").alias("price"))
+    )
+    so_far = Window.partitionBy("product_id").orderBy("order_date")
+    days = (
+        sales.where(F.col("product_id").isNotNull())
+        .select("product_id", "order_date")
+        .distinct()
+        .join(prices, ["product_id", "order_date"], "full")
+        .withColumn("price", F.last("price", ignorenulls=True).over(so_far))
+        .where(F.col("price").isNotNull())
+    )
+    cost = F.coalesce(F.col("price.cost"), F.col("unit_price") * float(FALLBACK_COST_RATIO))
+    return (
+        sales.join(days, ["product_id", "order_date"], "left")
+        .withColumn("unit_cost", cost)
+        .select(
+            "line_id",
+            "order_id",
+            "product_id",
+            "quantity",
+            "unit_cost",
+            F.col("price.order_date").alias("cost_date"),
+            (F.col("quantity") * (F.col("unit_price") - F.col("unit_cost"))).alias("margin"),
+        )
+    )
+
+
+def stockout_periods(
+    sales: DataFrame, purchase_receipts: DataFrame, purchase_lines: DataFrame, closing_day: str = "2025-12-31"
+) -> DataFrame:
+    """Unbroken periods at whose days' ends a product had no stock, up to ``closing_day``.
+
+    ``sales`` holds product_id, order_date, quantity and order_status; cancelled orders do not
+    count.  A product's record starts with its first receipt.  Stock never falls below zero, so
+    it is the sum of all movements less the lowest sum so far, where that is negative.
+
+    Movements are summed per product and day first, so a product has at most one row a day.
+    """
+    end = F.lit(closing_day).cast("date")
+    lines = purchase_lines.where(F.col("product_id").isNotNull())
+    received = (
+        purchase_receipts.where(F.col("receipt_date") <= end)
+        .join(lines.select(F.col("line_id").alias("purchase_line_id"), "product_id"), "purchase_line_id")
+        .groupBy("product_id", F.col("receipt_date").alias("day"))
+        .agg(F.sum("quantity").alias("received"))
+    )
+    sold = (
+        sales.where(F.col("product_id").isNotNull() & (F.col("order_date") <= end))
+        .where(F.coalesce(text_key(F.col("order_status")) != "cancelado", F.lit(True)))
+        .groupBy("product_id", F.col("order_date").alias("day"))
+        .agg(F.sum("quantity").alias("sold"))
+    )
+    product = Window.partitionBy("product_id")
+    so_far = product.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    stock = (
+        received.join(sold, ["product_id", "day"], "full")
+        .withColumn("opened", F.min(F.when(F.col("received").isNotNull(), F.col("day"))).over(product))
+        .where(F.col("day") >= F.col("opened"))
+        .withColumn("moved", F.sum(F.coalesce("received", F.lit(0)) - F.coalesce("sold", F.lit(0))).over(so_far))
+        .withColumn("stock", F.col("moved") - F.least(F.min("moved").over(so_far), F.lit(0)))
+        .withColumn("next_day", F.coalesce(F.lead("day").over(product.orderBy("day")), F.date_add(end, 1)))
+        .withColumn("refills", F.sum((F.col("stock") > 0).cast("int")).over(so_far))
+    )
+    return (
+        stock.where(F.col("stock") == 0)
+        .groupBy("product_id", "refills")
+        .agg(F.min("day").alias("first_day"), F.date_sub(F.max("next_day"), 1).alias("last_day"))
+        .select("product_id", "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).alias("days"))
+    )

@@ -362,6 +362,11 @@ class Warehouse:
         """Fact rows with a date key, widened with their calendar attributes."""
         return self.fact_sales.where(F.col("date_id").isNotNull()).join(self.calendar_lookup(), "date_id")
 
+    def sales_dated(self) -> DataFrame:
+        """Fact rows with their source line and the date of their order."""
+        days = self.calendar_lookup().select("date_id", F.col("calendar_date").alias("order_date"))
+        return self.fact_sales_with_line.join(days, "date_id")
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_date": self.dim_date,

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-All four read Parquet file streams (one or more files per micro-batch, in
+All read Parquet file streams (one or more files per micro-batch, in
 arrival order) and write through ``foreachBatch`` into tables from
 ``streaming.tables``, whose per-batch commit records make a replayed batch
 change nothing.  Streaming state (deduplication keys, join buffers,
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import text_key
 from ..operators.materialize import materialize
 from ..plans.operations import balances
 from ..plans.warehouse import FACT_COLUMNS, Warehouse, sales_lines
@@ -31,6 +32,7 @@ MONTHLY_SCHEMA = "year int, month int, lines bigint, revenue decimal(38,2)"
 LATEST_SHIPMENT_SCHEMA = (
     "order_id bigint, shipment_id bigint, ship_date date, delivery_date date, status string, shipments bigint"
 )
+FOLLOWED_SCHEMA = "order_id bigint, order_date date, cancelled boolean, ship_date date"
 BALANCE_SCHEMA = (
     "invoice_id bigint, order_id bigint, invoice_date date, total double, payments bigint, paid double, "
     "balance double, state string"
@@ -220,3 +222,53 @@ def stream_invoice_balances(
 
     _run(paid.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
     return table
+
+
+def stream_overdue_orders(
+    spark: SparkSession,
+    orders_path: str,
+    shipments_path: str,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> KeyedTable:
+    """Follow every order to its first shipment, while orders and shipments arrive in any order.
+
+    One state row per order holds what is known of it from both streams.  All of it is a
+    highest or lowest value, so neither the order of arrival nor a repeated row matters.
+    Each micro-batch upserts the orders it touched; ``overdue_orders`` reads the reports.
+    """
+    nothing = F.lit(None)
+    orders = read_stream(spark, orders_path, "sales_orders", files_per_batch).select(
+        "order_id", "order_date", (text_key(F.col("status")) == "cancelado").alias("cancelled"), nothing.cast("date").alias("ship_date")
+    )
+    shipments = read_stream(spark, shipments_path, "shipments", files_per_batch).select(
+        "order_id", nothing.cast("date").alias("order_date"), nothing.cast("boolean").alias("cancelled"), "ship_date"
+    )
+    known = (
+        orders.unionByName(shipments)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max("order_date").alias("order_date"), F.max("cancelled").alias("cancelled"), F.min("ship_date").alias("ship_date"))
+    )
+    table = KeyedTable(spark, out, FOLLOWED_SCHEMA, ["order_id"])
+    _run(known.writeStream.outputMode("update").foreachBatch(table.write_batch), checkpoint, available_now)
+    return table
+
+
+def overdue_orders(table: KeyedTable, days_allowed: int = 5) -> DataFrame:
+    """Orders not shipped within ``days_allowed`` days, as far as both streams have been read.
+
+    The latest order date is the clock: an order is reported once its deadline lies before
+    that day.  A shipment that arrives later and was in time withdraws the report.
+    """
+    rows = table.current().where(F.col("order_date").isNotNull())
+    today = rows.agg(F.max("order_date")).first()[0]
+    due = F.date_add("order_date", days_allowed)
+    return (
+        rows.withColumn("due_date", due)
+        .where((F.col("due_date") < F.lit(today).cast("date")) & ~F.coalesce("cancelled", F.lit(False)))
+        .where(F.col("ship_date").isNull() | (F.col("ship_date") > F.col("due_date")))
+        .select("order_id", "order_date", "due_date", "ship_date")
+    )
