@@ -4,37 +4,78 @@ import datetime as dt
 from collections import defaultdict
 from statistics import median
 
+import pytest
+
 from mostrador import jobs
 
+from .compare import duck_over
+
 CUT = dt.date(2025, 7, 1)
 
 
-def test_demand_forecast_beats_flat_baseline(spark, data_root):
-    # Measured on sf0.1: at sf0.01 a few random bulk orders (10 to 199 units)
-    # move a month's units by more than the seasonal peak itself.
-    folder = data_root + "/sf0.1"
-    wh = jobs.warehouse(spark, folder)
-    fd = wh.fact_dated().select("product_id", "year", "month", "quantity", "calendar_date").collect()
-    actual = defaultdict(float)
-    h1 = defaultdict(float)
-    for r in fd:
-        if r["product_id"] is None:
-            continue
-        if r["calendar_date"] >= CUT and r["year"] == 2025:
-            actual[(r["product_id"], r["month"])] += r["quantity"]
-        if r["year"] == 2025 and r["month"] <= 6:
-            h1[r["product_id"]] += r["quantity"]
-    fc = {(r["product_id"], r["month"]): r["forecast_units"] for r in jobs.demand_forecast_job(spark, folder).collect()}
-    products = {p for p, _ in fc}
-    assert all(v >= 0 for v in fc.values())
-    months = range(7, 13)
-    base = {(p, m): h1[p] / 6 for p in products for m in months}
-    total_err = sum(abs(sum(fc[(p, m)] - actual[(p, m)] for p in products)) for m in months)
-    base_total_err = sum(abs(sum(base[(p, m)] - actual[(p, m)] for p in products)) for m in months)
-    row_err = sum(abs(fc[k] - actual[k]) for k in base)
-    base_row_err = sum(abs(base[k] - actual[k]) for k in base)
-    assert total_err <= 0.25 * base_total_err
-    assert row_err <= 1.05 * base_row_err
+FORECAST_SQL = """
+SELECT l.product_id, year(o.order_date) = 2025 AND month(o.order_date) <= 6 AS recent, o.order_date >= DATE '2025-07-01' AS ahead,
+       month(o.order_date) AS month, p.category_id, p.product_id IS NOT NULL AS listed, l.quantity::DOUBLE AS units,
+       (l.quantity * l.unit_price)::DOUBLE AS revenue
+FROM (SELECT DISTINCT * FROM order_lines) l JOIN sales_orders o USING (order_id) LEFT JOIN products p ON p.product_id = l.product_id
+WHERE o.order_date IS NOT NULL AND l.product_id IS NOT NULL
+"""
+
+
+def _errors(forecasts, lines, series, value):
+    """Error of the forecasts, and of each series' mean month of January to June, over all series and months."""
+    actual, mean = defaultdict(float), defaultdict(float)
+    for line in lines:
+        if line[value] is not None:
+            actual[line[series], line["month"]] += line[value] * line["ahead"]
+            mean[line[series]] += line[value] * line["recent"] / 6
+    error = sum(abs(f - actual[key]) for key, f in forecasts.items())
+    return error, sum(abs(mean[name] - actual[name, month]) for name, month in forecasts)
+
+
+def _chance(lines, value):
+    """What single large lines alone can move the months' totals."""
+    squares = defaultdict(float)
+    for line in lines:
+        if line["ahead"] and line[value] is not None:
+            squares[line["month"]] += line[value] ** 2
+    return sum(total**0.5 for total in squares.values())
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01", "sf0.1"])
+def test_forecasts_beat_each_series_mean_month(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    found = duck_over(folder).execute(FORECAST_SQL)
+    names = [column[0] for column in found.description]
+    lines = [dict(zip(names, row), store=None) for row in found.fetchall()]
+
+    forecast = {(r["product_id"], r["month"]): r["forecast_units"] for r in jobs.demand_forecast_job(spark, folder).collect()}
+    products = {product for product, _ in forecast}
+    sold = [line for line in lines if line["product_id"] in products]
+    error, flat = _errors(forecast, sold, "product_id", "units")
+    assert min(forecast.values()) >= 0 and error <= 1.05 * flat
+    totals = {(None, m): sum(f for (_, month), f in forecast.items() if month == m) for m in range(7, 13)}
+    error, flat = _errors(totals, sold, "store", "units")
+    assert error <= 0.25 * flat + 1.5 * _chance(sold, "units")
+
+    levels = defaultdict(dict)
+    for r in jobs.coherent_forecasts_job(spark, folder).collect():
+        levels[r["level"]][r["id"], r["month"]] = r["forecast_revenue"]
+    products = {product for product, _ in levels["product"]}
+    sold = [line for line in lines if line["product_id"] in products and line["listed"]]
+    category = {line["product_id"]: line["category_id"] for line in sold}
+    summed = defaultdict(float)
+    for (product, month), revenue in levels["product"].items():
+        summed[None, month] += revenue
+    assert levels["store"] == pytest.approx(summed)
+    for (product, month), revenue in levels["product"].items():
+        if product in category:
+            levels["category"][category[product], month] -= revenue
+    assert max(map(abs, levels["category"].values())) < 1e-6 * max(summed.values()) or len(category) < len(products)
+    error, flat = _errors(levels["product"], sold, "product_id", "revenue")
+    assert error <= 1.05 * flat
+    error, flat = _errors(levels["store"], sold, "store", "revenue")
+    assert error <= 0.25 * flat + 1.5 * _chance(sold, "revenue")
 
 
 def test_delivery_model_beats_median(spark, sf001):
