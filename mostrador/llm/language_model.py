@@ -10,20 +10,20 @@ Documents are cut into blocks.  A block sends each shard the distinct n-grams it
 once, both to be counted and to be looked up.  The shard adds up what the training
 documents hold, builds its trie in a memory-mapped file, and sends back one byte for
 each n-gram.  Words, pairs and longer n-grams go one length after the other, so that
-memory does not grow with the model's order.  So neither the model nor its vocabulary is ever in one place, and both
-may grow with the corpus.
+memory does not grow with the model's order.  So neither the model nor its vocabulary
+is ever in one place, and both may grow with the corpus.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -186,7 +186,7 @@ class Block:
     """Tokenised documents, and the n-grams they hold, one length at a time."""
 
     def __init__(self, row: dict, shards: int):
-        self.tokens = np.frombuffer(zlib.decompress(row["tokens"]), np.int32)
+        self.tokens = from_planes(zstandard.decompress(row["tokens"]), np.int32)
         self.words = np.frombuffer(row["words"], np.uint64)
         self.lengths = np.asarray(row["lengths"], np.int64)
         self.train = np.repeat(np.asarray(row["train"], bool), self.lengths)
@@ -201,22 +201,26 @@ class Block:
         begins = np.repeat(self.starts, self.lengths)
         return np.unique(mix(ngram_keys(self.words[self.tokens], begins, length)), return_inverse=True)
 
-    def messages(self, length: int) -> Iterator[tuple[bytes, bytes]]:
-        """For each shard: its n-grams, with how often training texts here hold them."""
+    def messages(self, length: int) -> Iterator[tuple[int, bytes, bytes]]:
+        """For each shard with n-grams here: its number, these n-grams, and how often training texts here hold them.
+
+        A message holds an n-gram at least, so there are never more messages than tokens.
+        """
         scattered, places = self.ngrams(length)
         seen = np.bincount(places[self.train], minlength=len(scattered)).astype(np.uint32)
         # Each shard has an equal range of the scattered keys.
         bounds = np.array([(shard << 64) // self.shards for shard in range(1, self.shards)], np.uint64)
         cuts = [0, *np.searchsorted(scattered, bounds), len(scattered)]
-        for start, stop in zip(cuts, cuts[1:]):
-            yield pack_keys(scattered[start:stop]), zlib.compress(planes(seen[start:stop]), 1)
+        for shard, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+            if stop > start:
+                yield shard, zstandard.compress(pack_keys(scattered[start:stop]), 1), zstandard.compress(planes(seen[start:stop]), 1)
 
     def scores(self, answers: list[dict], order: int, total: int, distinct: int, growth: float) -> list[np.ndarray]:
         """For each text: tokens, known tokens, the score by words alone, and the model's."""
         replies = {(a["length"], a["shard"]): a["reply"] for a in answers}
 
         def replied(length: int) -> list[bytes]:
-            return [zlib.decompress(replies[length, shard]) for shard in range(self.shards)]
+            return [zstandard.decompress(replies[length, shard]) for shard in range(self.shards) if (length, shard) in replies]
 
         _, places = self.ngrams(1)
         known = np.concatenate([from_planes(part, np.uint32) for part in replied(1)])[places].astype(float)
@@ -250,7 +254,7 @@ def blocks_of(documents: DataFrame, most_tokens: int) -> DataFrame:
                 "doc_ids": [pa.concat_arrays(ids)],
                 "lengths": [lengths],
                 "train": [train],
-                "tokens": [zlib.compress(np.concatenate(tokens).tobytes(), 1)],
+                "tokens": [zstandard.compress(planes(np.concatenate(tokens)), 1)],
                 "words": [words.tobytes()],
             }
             kinds = [pa.int64(), pa.list_(ids[0].type), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary()]
@@ -283,8 +287,8 @@ def answer(asked: pa.Table) -> pa.Table:
     Words are answered with their counts, longer n-grams with quantised probabilities.
     """
     length, shard = asked["length"][0].as_py(), asked["shard"][0].as_py()
-    wanted = [unpack_keys(keys.as_py()) for keys in asked["keys"]]
-    counts = np.concatenate([from_planes(zlib.decompress(seen.as_py()), np.uint32) for seen in asked["seen"]])
+    wanted = [unpack_keys(zstandard.decompress(keys.as_py())) for keys in asked["keys"]]
+    counts = np.concatenate([from_planes(zstandard.decompress(seen.as_py()), np.uint32) for seen in asked["seen"]])
     every = np.concatenate(wanted)[counts > 0]
     order = np.argsort(every)
     every, counts = every[order], counts[counts > 0][order].astype(np.int64)
@@ -299,7 +303,7 @@ def answer(asked: pa.Table) -> pa.Table:
 
     with tempfile.TemporaryFile() as file:
         look_up = count_of if length == 1 else Trie(known, counts, file).codes_of
-        replies = [zlib.compress(planes(look_up(keys)), 1) for keys in wanted]
+        replies = [zstandard.compress(planes(look_up(keys)), 1) for keys in wanted]
     same = lambda value: pa.array([value] * len(wanted), pa.int64())
     return pa.table(
         {
@@ -340,17 +344,18 @@ def score_texts(
         F.zip_with("lengths", "train", lambda n, t: F.when(t, n).otherwise(0)), F.lit(0).cast("bigint"), lambda a, n: a + n
     )
     total, count = blocks.agg(F.sum(trained), F.count("*")).first()
-    total, shards = int(total or 0), max(16, 2 * count)
+    total, shards = int(total or 0), max(16, count // 2)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 block = Block({c: batch[c][row].as_py() for c in ("tokens", "words", "lengths", "train")}, shards)
-                number = batch["block"].take(pa.array([row] * shards))
                 for length in range(1, order + 1):
-                    parts = [pa.array(part, pa.binary()) for part in zip(*block.messages(length))]
+                    shard, keys, seen = zip(*block.messages(length))
+                    number = batch["block"].take(pa.array([row] * len(shard)))
+                    sizes = pa.array([length] * len(shard), pa.int64())
                     yield pa.RecordBatch.from_arrays(
-                        [number, pa.array([length] * shards, pa.int64()), pa.array(range(shards), pa.int64()), *parts],
+                        [number, sizes, pa.array(shard, pa.int64()), pa.array(keys, pa.binary()), pa.array(seen, pa.binary())],
                         ["block", "length", "shard", "keys", "seen"],
                     )
 

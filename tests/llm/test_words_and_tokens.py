@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from mostrador.llm import byte_pairs, periodic, resampling
+from mostrador.llm import byte_pairs, language_model, periodic, resampling
 
 SCHEMA = "doc_id bigint, text string, ids string, runs string, score string, content string, place string"
 
@@ -150,3 +150,25 @@ def test_resampling_by_brute_force(docs, rows, nothing, longest):
     assert Counter(map(tuple, (r[:4] for r in found))) == Counter(r[:4] for r in expected)
     assert [r.doc_id for r in sorted(found, key=lambda r: r.rank or 0) if r.rank] == [r[0] for r in drawn]
     assert resampling.resample(nothing, nothing).count() == 0
+
+
+def test_word_probabilities_by_brute_force(docs, rows, nothing):
+    """Base scores and known words; the long text and the repeated rows count like any other."""
+    trained = docs.selectExpr("doc_id", "text", "coalesce(doc_id % 3 <> 0, false) AS train")
+
+    def tokens(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        return ["".join(c.lower() if c.isascii() else c for c in word) for word in words] + ["\n"]
+
+    counts = Counter(t for i, text, *_ in rows if i is not None and i % 3 for t in tokens(text))
+    total, distinct = counts.total(), len(counts)
+    expected = []
+    for doc_id, text, *_ in rows:
+        found = tokens(text)
+        base = sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in found)
+        expected.append((-1 if doc_id is None else doc_id, len(found), sum(counts[t] > 0 for t in found), total, base))
+    scored = language_model.score_texts(trained, block_tokens=700).collect()
+    got = sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in scored)
+    assert [r[:4] for r in got] == [r[:4] for r in sorted(expected)]
+    assert [r[4] for r in got] == pytest.approx([r[4] for r in sorted(expected)])
+    assert language_model.score_texts(trained.limit(0)).count() == 0
