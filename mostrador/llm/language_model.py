@@ -317,7 +317,7 @@ def answer(asked: pa.Table) -> pa.Table:
 
 
 def score_texts(
-    documents: DataFrame, train: str = "train", order: int = 3, growth: float = 0.95, block_tokens: int = 1_500_000
+    documents: DataFrame, train: str = "train", order: int = 3, growth: float = 0.95, block_tokens: int = 2_000_000
 ) -> DataFrame:
     """Train on the documents whose ``train`` column is true and score all of them.
 
@@ -344,7 +344,7 @@ def score_texts(
         F.zip_with("lengths", "train", lambda n, t: F.when(t, n).otherwise(0)), F.lit(0).cast("bigint"), lambda a, n: a + n
     )
     total, count = blocks.agg(F.sum(trained), F.count("*")).first()
-    total, shards = int(total or 0), max(16, count // 2)
+    total, shards = int(total or 0), max(16, 2 * count // 3)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
