@@ -3,7 +3,8 @@
 A source that should appear more than once over is first taken whole as often as
 it fits.  What is left of its target is drawn without replacement: documents are
 ranked by their random odds over their inclusion odds, and taken in that order
-until the target is met.
+until the target is met.  Longer documents have higher inclusion odds: the odds grow with
+the square root of the length, so a mixture keeps more long contexts than a plain draw.
 """
 
 from __future__ import annotations
@@ -43,41 +44,46 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
         .withColumn("level", (F.sum("source_size").over(everything) * share - held) / open_weight)
         .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"])
         .withColumn("target", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))))
-        .select(*STRATUM, "source_size", "target")
+        .select(*STRATUM, "source_size", "mean_size", "target")
     )
 
 
-def _priority(chance):
-    """Random odds over inclusion odds; the lowest are taken first."""
-    odds = lambda p: p / (F.lit(1.0) - p)
-    return odds(F.col("draw")) / odds(chance)
+def _with_priority(sized: DataFrame) -> DataFrame:
+    """Add ``priority``, between 0 and 1: documents with low ones are taken first.
+
+    It rises with the random odds over the inclusion odds.  What all inclusion odds of a source
+    have in common does not change the order, so the target alone sets their level.
+    """
+    odds = F.sqrt((F.col("size") + 1) / (F.col("mean_size") + 1))
+    return sized.withColumn("priority", F.col("draw") / (F.col("draw") + odds * (1 - F.col("draw"))))
 
 
 def _sized(documents: DataFrame, seed: int) -> DataFrame:
-    return (
-        documents.withColumn("no_source", F.col("source").isNull())
-        .withColumn("source_name", F.coalesce("source", F.lit("")))
-        .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"))
-        .withColumn("draw", uniform(F.lit(seed), "doc_id", F.coalesce("text", F.lit(""))))
+    """What the draw needs, beside the documents' own columns, which stay apart in ``document``."""
+    return documents.select(
+        F.struct("*").alias("document"),
+        "doc_id",
+        F.col("source").isNull().alias("no_source"),
+        F.coalesce("source", F.lit("")).alias("source_name"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+        uniform(F.lit(seed), "doc_id", F.coalesce("text", F.lit(""))).alias("draw"),
     )
 
 
 def source_cuts(sizes: DataFrame, rows: int, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """One row per source: its size and target, how many whole copies every
-    document gets, the chance of one more, and the highest priority that gets it."""
-    targets = source_targets(sizes.groupBy(*STRATUM).agg(F.sum("size").alias("source_size")), weights, share, most)
+    document gets, and the highest priority that gets one more."""
+    per_source = sizes.groupBy(*STRATUM).agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
+    targets = source_targets(per_source, weights, share, most)
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    plan = materialize(
-        targets.withColumn("whole", F.floor(times).cast("int")).withColumn("chance", times - F.col("whole")),
-        "mixing_targets",
-    ).df
-    # Documents of one source have one chance, so their priorities rise with the draw.
-    ranked = running_total(sizes, STRATUM, "draw", ["doc_id"], "size", "ahead", slices_for(rows)).join(plan, STRATUM)
+    plan = materialize(targets.withColumn("whole", F.floor(times).cast("int")), "mixing_targets").df
+    drawn = _with_priority(sizes.join(plan, STRATUM))
+    ranked = running_total(drawn, STRATUM, "priority", ["doc_id"], "size", "ahead", slices_for(rows))
     left = F.col("target") - F.col("whole") * F.col("source_size")
     cuts = (
-        ranked.where((F.col("chance") > 0) & (F.col("ahead") + F.col("size") / 2 <= left))
+        ranked.where((left > 0) & (F.col("ahead") + F.col("size") / 2 <= left))
         .groupBy(*STRATUM)
-        .agg(F.max(_priority(F.col("chance"))).alias("cut"))
+        .agg(F.max("priority").alias("cut"))
     )
     return plan.join(cuts, STRATUM, "left")
 
@@ -102,14 +108,13 @@ def sample_to_targets(
     names that clash with the added ones are replaced.
     """
     added = ["size", "source_size", "target", "copies", "taken"]
-    documents = documents.drop(*added)
-    sizes = materialize(_sized(documents, seed).select("doc_id", *STRATUM, "size", "draw"), "mixing_sizes")
+    kept = documents.drop(*added)
+    sizes = materialize(_sized(kept, seed).select("doc_id", *STRATUM, "size", "draw"), "mixing_sizes")
     cuts = materialize(source_cuts(sizes.df, sizes.rows, weights, share, most), "mixing_cuts").df
-    again = F.coalesce((F.col("chance") > 0) & (_priority(F.col("chance")) <= F.col("cut")), F.lit(False))
+    again = F.coalesce(F.col("priority") <= F.col("cut"), F.lit(False))
     return (
-        _sized(documents, seed)
-        .join(cuts, STRATUM)
+        _with_priority(_sized(kept, seed).join(cuts, STRATUM))
         .withColumn("copies", F.col("whole") + again.cast("int"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .select(*documents.columns, *added)
+        .select("document.*", *added)
     )

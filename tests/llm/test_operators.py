@@ -60,6 +60,20 @@ def test_mixture_meets_its_targets(docs, rows, nothing):
     assert mixing.sample_to_targets(nothing).count() == 0
 
 
+def test_mixture_prefers_long_documents_and_keeps_columns(spark):
+    # One source of short and long invented texts; its target is met by half a copy of each on average.
+    rows = [(i, "x " * (3 if i % 2 else 48), "s", 7, "a", "b", "c", 5) for i in range(6000)]
+    columns = "doc_id bigint, text string, source string, draw int, chance string, cut string, whole string, priority int"
+    mixed = mixing.sample_to_targets(spark.createDataFrame(rows, columns), weights=[1], share=0.5)
+    assert mixed.columns[:8] == [c.split()[0] for c in columns.split(", ")]
+    found = mixed.toPandas()
+    assert (found.draw == 7).all() and (found.cut == "b").all() and (found.priority == 5).all()
+    assert abs(found.taken.sum() - found.target[0]) <= 24
+    taken = found.groupby("size").copies.mean()
+    ratio = taken[48] / (1 - taken[48]) / (taken[3] / (1 - taken[3]))
+    assert ratio == pytest.approx((49 / 4) ** 0.5, rel=0.15)
+
+
 def test_repeated_words_by_brute_force(docs, rows, nothing):
     judged = quality.judge(docs).toPandas()
     expected = Counter()
