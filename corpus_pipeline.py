@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the
-folder of the other tables.  All stages but the last return documents.  ``run`` stores
+folder of the other tables.  Null and empty texts, repeated rows and empty tables pass
+through every stage, and columns of any name keep their values.  All stages but the last return documents.  ``run`` stores
 every stage's result, so that lost work is redone from the last stage only.
 """
 
@@ -20,8 +21,9 @@ from mostrador.operators.materialize import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, limit: float = 0.3) -> DataFrame:
     """Keep documents whose toxicity is below ``limit``; empty ones are kept."""
-    scored = toxicity.score_texts(docs, toxicity_model(spark, sf_dir))
-    return scored.where(F.col("toxicity") < limit).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    scored = toxicity.score_texts(whole, toxicity_model(spark, sf_dir))
+    return scored.where(F.col("toxicity") < limit).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +46,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources get their shares."""
-    mixed = mixing.sample_to_targets(docs)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
+    mixed = mixing.sample_to_targets(whole)
+    return mixed.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

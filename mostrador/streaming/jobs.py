@@ -12,17 +12,22 @@ use the RocksDB state store provider for these queries.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import text_key
-from ..operators.materialize import materialize
 from ..plans.operations import balances
 from ..plans.warehouse import FACT_COLUMNS, Warehouse, sales_lines
 from ..schemas import TABLES
+from ..session import scratch_path
 from ..sources.tables import Sources, conform
 from .tables import AppendTable, KeyedTable
 
+# How many parts the orders are stored in, for batches of order lines to read singly.
+ORDER_SLICES = 200
+
 FACT_SCHEMA = (
     "line_id bigint, date_id bigint, customer_id bigint, product_id bigint, employee_id bigint, "
     "location_id bigint, order_id bigint, quantity int, unit_price double, revenue double, unit_cost double, "
@@ -73,21 +78,23 @@ def stream_fact_sales(
     are, stored once when the stream starts.
     """
     wh = Warehouse(Sources(spark, sources_folder))
-    # Stored in order-id ranges, sorted: a batch's order-id range is pushed to
-    # the Parquet scan, which skips row groups outside it.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    orders = materialize(
-        wh.orders.repartitionByRange(parts, "order_id").sortWithinPartitions("order_id"), "order_context"
-    ).df
+    # Stored in slices of the order ids: a batch reads only the slices that its lines
+    # refer to, so one late line costs one slice more.
+    low, high = wh.sources["sales_orders"].agg(F.min("order_id"), F.max("order_id")).first()
+    slice_of = lambda order: F.width_bucket(order, F.lit(low or 0), F.lit((high or 0) + 1), F.lit(ORDER_SLICES))
+    sliced = wh.orders.withColumn("slice", slice_of(F.col("order_id")).cast("int"))
+    path = scratch_path(spark, "tables", f"order_slices-{uuid.uuid4().hex}")
+    sliced.repartitionByRange("slice").write.partitionBy("slice").parquet(path)
+    orders = spark.read.schema(sliced.schema).parquet(path)
     costs = wh.cost_lookup()
     table = AppendTable(spark, out, FACT_SCHEMA)
     lines = read_stream(spark, lines_path, "order_lines", files_per_batch).dropDuplicates(["line_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        lo, hi = batch.agg(F.min("order_id"), F.max("order_id")).collect()[0]
-        in_range = orders.where(F.col("order_id").between(lo, hi)) if lo is not None else orders.limit(0)
-        table.write_batch(sales_lines(batch, in_range, costs, keep_line_id=True), batch_id)
+        wanted = batch.select(slice_of(F.col("order_id")).cast("int")).distinct().collect()
+        some = orders.where(F.col("slice").isin([row[0] for row in wanted if row[0] is not None])).drop("slice")
+        table.write_batch(sales_lines(batch, some, costs, keep_line_id=True), batch_id)
         batch.unpersist()
 
     _run(lines.writeStream.foreachBatch(write), checkpoint, available_now)
