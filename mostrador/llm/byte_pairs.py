@@ -241,7 +241,7 @@ class TextEncoder:
     LOOSE_SPACE = re.compile(r" (?=\s|$)")
     SYMBOL = "\N{BULLET}"
 
-    def __init__(self, path: str, kept: int = 300_000):
+    def __init__(self, path: str, kept: int = 200_000):
         self.vocabulary = Vocabulary(path)
         self.pattern = regex.compile(PATTERN)
         self.letter = regex.compile(r"[\p{L}\p{N}]")
