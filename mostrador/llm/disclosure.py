@@ -2,7 +2,7 @@
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern.  A word
 can reveal such an entity even when the entity itself is masked, because the two
-keep appearing together.  How much a word reveals is measured in information: the
+keep appearing in the same texts.  How much a word reveals is measured in information: the
 pointwise mutual information of word and entity over the corpus, as a share of the
 information the entity itself carries.  Words above one threshold are replaced by a
 general term, words above a second one are removed.
@@ -10,6 +10,8 @@ general term, words above a second one are removed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,65 +92,90 @@ def entity_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
-def revealing_words(
-    documents: DataFrame, mentions: DataFrame, reach: int, support: int, generalise: float, remove: float
-) -> DataFrame:
-    """(entity, word, kind) for words that disclose too much about an entity.
+def mark_different_texts(mentions: DataFrame, bands: int = 6, hashes: int = 3) -> DataFrame:
+    """(entity, text, different): the texts of every entity that occurs in two different ones or more.
 
-    ``mentions`` has the distinct texts with their spans.  A word counts for an
-    entity when it lies within ``reach`` characters of it, once per different
-    surrounding, so that copies of one passage are a single observation; it needs
-    ``support`` of them.  How common a word is counts different texts only, too.
+    Texts count as copies of each other if they agree in one of ``bands`` groups of ``hashes``
+    min-hashes over runs of five words: 99 of 100 pairs that share 0.8 of their runs do, and
+    one of 20 that share 0.2.  ``different`` is true for one text of each set of copies.
     """
-    span = F.explode("spans").alias("span")
-    left = F.substring("text", F.greatest(F.col("span.start") - reach, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(reach)))
-    right = F.substring("text", F.col("span.end") + 1, F.lit(reach))
-    # Words cut by the edge of the surrounding are left out.
-    around = F.concat_ws(" ", F.regexp_replace(left, r"^\S+", ""), F.regexp_replace(right, r"\S+$", ""))
-    near = (
-        mentions.select("text", span)
-        .select(F.col("span.found").alias("entity"), F.lower(around).alias("around"))
-        .distinct()
+    words = F.split("text", r"\s+")
+    runs = lambda w: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(w) - 5, F.lit(0))), lambda i: F.xxhash64(*[F.get(w, i + j) for j in range(5)])
+    )
+    smallest = lambda found, n: F.array_min(F.transform(found, lambda h: F.xxhash64(h, F.lit(n))))
+    least = lambda found: F.array(*[F.xxhash64(*[smallest(found, hashes * b + n) for n in range(hashes)]) for b in range(bands)])
+    found = mentions.select(
+        F.xxhash64("text").alias("_text"),
+        F.array_distinct(F.transform("spans", lambda s: s["found"])).alias("entities"),
+        let(let(words, runs), least).alias("least"),
+    )
+    found = materialize(found.select(F.explode("entities").alias("entity"), "_text", "least"), "entity_texts").df
+    chosen = found
+    for n in range(bands):
+        one = F.min(F.struct("_text", "least")).alias("one")
+        chosen = chosen.groupBy("entity", F.get("least", F.lit(n)).alias("_least")).agg(one).select("entity", "one.*")
+    several = chosen.groupBy("entity").count().where("count > 1").select("entity")
+    chosen = chosen.select("entity", "_text", F.lit(True).alias("different"))
+    return (
+        found.join(several, "entity", "left_semi")
+        .join(chosen, ["entity", "_text"], "left")
+        .select("entity", "_text", F.coalesce("different", F.lit(False)).alias("different"))
     )
-    contexts = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
+
+
+def revealing_words(documents: DataFrame, mentions: DataFrame, generalise: float, remove: float, chance: float) -> DataFrame:
+    """(entity, word, kind) for words that disclose too much about an entity.
+
+    ``mentions`` has the distinct texts with their spans.  A word counts for an entity
+    wherever it stands in the same text, once per text; copies and near copies are one
+    observation.  A word reveals an entity only if meeting it so often in the entity's
+    texts has a probability of at most ``chance``, over all words tried, for a word that
+    is spread evenly over the corpus.  One text in common is never evidence.
+    """
+    letters = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    marked = materialize(mark_different_texts(mentions), "entity_copies").df
+    texts = mentions.withColumn("_text", F.xxhash64("text")).select("_text", F.length("text").alias("length"), letters.alias("words"))
+    near = marked.join(texts, "_text")
+    sizes = near.where("different").groupBy("entity").agg(F.sum("length").alias("entity_length"))
     pairs = (
-        near.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word"))
+        near.select("entity", "different", F.explode("words").alias("word"))
         .groupBy("entity", "word")
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= support)
-        .join(contexts, "entity")
+        .agg(F.count("*").alias("n_texts"), F.count_if("different").alias("n_both"))
     )
-    pairs = materialize(pairs, "entity_words").df
-    corpus_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("_text", F.xxhash64("text"))
+    tried = materialize(pairs, "entity_words")
+    pairs = tried.df.where("n_both > 1").join(sizes, "entity")
+    corpus = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("_text", F.xxhash64("text"))
     # Stored, so that Spark knows its size: usually far smaller than the documents.
-    repeated = texts.groupBy("_text").agg(F.count("*").alias("copies")).where("copies > 1")
-    repeated = materialize(repeated, "repeated_texts").df
+    repeated = corpus.groupBy("_text").agg(F.count("*").alias("copies"), F.max(F.length("text")).alias("length"))
+    repeated = materialize(repeated.where("copies > 1"), "repeated_texts").df
     # The copies of a text share one observation.
     spread = (
-        texts.join(repeated, "_text", "left")
-        .select(F.explode(corpus_words).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+        corpus.join(repeated.select("_text", "copies"), "_text", "left")
+        .select(F.explode(letters).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+        .join(pairs.select("word").distinct(), "word", "left_semi")
         .groupBy("word")
-        .agg(F.round(F.sum("part")).alias("n_word"))
+        .agg(F.round(F.sum("part")).alias("n_corpus"))
     )
-    surplus = repeated.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
-    total = F.lit(float(max(documents.count() - surplus, 2)))
-    carried = F.log2(total / F.col("n_entity"))
-    shared = F.log2(F.col("n_both") * total / (F.greatest("n_word", "n_both") * F.col("n_entity")))
-    disclosed = shared / F.greatest(carried, F.lit(1.0))
+    surplus = repeated.agg(F.sum((F.col("copies") - 1) * F.col("length"))).first()[0] or 0
+    total = float(max((corpus.agg(F.sum(F.length("text"))).first()[0] or 0) - surplus, 1))
+    # The share of the corpus that an entity's texts make up, and of a word's texts that hold the entity.
+    share = F.least(F.col("entity_length") / total, F.lit(0.999))
+    n_word = F.greatest(F.col("n_corpus") - F.col("n_texts"), F.lit(0)) + F.col("n_both")
+    told = F.col("n_both") / F.col("n_word")
+    disclosed = F.log(told / F.col("share")) / -F.log("share")
+    rest = F.when(told < 1, (1 - told) * F.log((1 - told) / (1 - F.col("share")))).otherwise(0.0)
+    evidence = F.col("n_word") * (told * F.log(told / F.col("share")) + rest)  # Chernoff's bound, as a logarithm
     return (
         pairs.join(spread, "word")
-        .where(disclosed >= generalise)
+        .select("entity", "word", "n_both", n_word.alias("n_word"), share.alias("share"))
+        .where((disclosed >= generalise) & (evidence >= math.log(max(tried.rows, 1) / chance)))
         .select("entity", "word", F.when(disclosed >= remove, "removed").otherwise("general").alias("kind"))
     )
 
 
 def find_personal_data(
-    documents: DataFrame,
-    reach: int = 80,
-    support: int = 3,
-    generalise: float = 0.6,
-    remove: float = 0.85,
+    documents: DataFrame, generalise: float = 0.6, remove: float = 0.85, chance: float = 0.01
 ) -> DataFrame:
     """Add ``spans`` to every document: start, end, kind and found text.
 
@@ -156,7 +183,7 @@ def find_personal_data(
     that reveal an entity of the same text.  Word spans never overlap entities.
     Positions count code points; ends are exclusive.
 
-    A null text has no spans.  Equal texts get equal spans.  Other columns are kept,
+    A null text has no spans; texts of any length are searched whole.  Equal texts get equal spans.  Other columns are kept,
     except for a ``spans`` column, which is replaced.  An empty table stays empty.
     """
     documents = documents.drop("spans")
@@ -168,7 +195,7 @@ def find_personal_data(
         .distinct(),
         "mentions",
     ).df
-    revealing = revealing_words(documents, mentions, reach, support, generalise, remove)
+    revealing = revealing_words(documents, mentions, generalise, remove, chance)
     words = (
         mentions.select("text", "spans", F.explode(F.array_distinct(F.transform("spans", lambda s: s["found"]))).alias("entity"))
         .join(revealing, "entity")

@@ -128,6 +128,21 @@ def test_copies_do_not_hide_revealing_words(spark):
     assert "zorblax" in words and "today" not in words
 
 
+def test_revealing_words_far_away_and_in_near_copies(spark):
+    # Invented texts: a nickname stands 500 characters from its address; another address only has near copies.
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
+    prose = lambda n: rng.choices(vocabulary, k=n)
+    texts = [" ".join(["zorblax", *prose(80), "zor@x.example", *prose(20)]) for _ in range(5)]
+    passage = [*prose(50), "quibbert", *prose(30), "qui@x.example", *prose(60)]
+    for i in range(0, 140, 20):
+        texts.append(" ".join([*passage[:i], f"edit{'abcdefg'[i // 20]}", *passage[i + 1 :]]))
+    texts += [" ".join(prose(100)) for _ in range(200)]
+    found = disclosure.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    words = {s["found"] for r in found.collect() for s in r["spans"] if s["kind"] != "email"}
+    assert words == {"zorblax"}
+
+
 def test_packing_round_trip(docs, rows, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     packed = packing.pack(docs, folder, capacity=64, with_ids=True).toPandas()
