@@ -1,9 +1,8 @@
 """Judge page addresses by rules and by the templates their paths follow.
 
-The paths of a host form a tree.  Segments that vary from page to page become
-wildcards, branches whose share of blocked pages does not differ from their
-siblings' are merged, and a template is rejected when its labelled pages, smoothed
-by the corpus, are almost all bad.
+The paths of a host form a tree.  Branches that are built alike, such as one for every
+language or every user, are merged into a wildcard, and a template is rejected when its
+labelled pages, smoothed by the corpus, are almost all bad.
 """
 
 from __future__ import annotations
@@ -30,46 +29,66 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.lit(None).cast("struct<rule:string,verdict:string>") if fitting is None else fitting
 
 
-def template_tree(paths: DataFrame, depth: int, most_children: int, deviation: float) -> DataFrame:
-    """Add ``template`` to a table of hosts, segments, pages, labelled and bad.
+def template_tree(paths: DataFrame, likeness: float) -> DataFrame:
+    """Add ``template`` to a stored table of distinct hosts and segments, with pages, labelled and bad.
 
-    Level by level, a segment joins its parent's wildcard branch ``*`` if the parent has
-    many children.  Otherwise labelled segments whose share of bad pages is within
-    ``deviation`` standard errors of their parent's form one branch, ``?``, a name that
-    no path can hold.  All others stay branches of their own: however few pages they
-    have, unlabelled ones are not judged by labels that their siblings got.
+    Every branch is compared with all branches of its parent taken together: which
+    segments follow it, in which shares, and, if it has labelled pages, which share of
+    them is bad.  Where both agree to ``likeness`` the branch joins the others in ``?``, a
+    name that no path can hold; it keeps its own name otherwise.  Only shares count, so a
+    site that grows evenly keeps its templates.  Paths are read to their end.
     """
-    tree = paths.withColumn("template", F.lit(""))
-    for level in range(depth):
-        branch = ["host", "template", "segment"]
-        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        branches = tree.groupBy(*branch).agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "bad")])
-        parents = branches.groupBy("host", "template").agg(
-            F.count("segment").alias("children"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")
-        )
-        share = (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)
-        error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
-        similar = F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - share) <= deviation * error
-        name = (
-            F.when(F.col("segment").isNull(), "")
-            .when(F.col("children") > most_children, "*")
-            .when((F.col("labelled") > 0) & similar, "?")
-            .otherwise(F.col("segment"))
+    # A branch is known by the hash of the path that leads to it.
+    trail = F.aggregate(
+        "segments",
+        F.array(F.lit(0).cast("bigint")),
+        lambda done, s: F.array_append(done, F.xxhash64(F.element_at(done, -1), s)),
+    )
+    steps = F.transform(
+        "segments",
+        lambda s, i: F.struct(
+            i.alias("level"),
+            F.get("trail", i).alias("parent"),
+            F.get("trail", i + 1).alias("branch"),
+            s.alias("segment"),
+            F.coalesce(F.get("segments", i + 1), F.lit("")).alias("next"),
+        ),
+    )
+    counts = ("pages", "labelled", "bad")
+    walked = paths.withColumn("trail", trail).select("host", "segments", *counts, F.explode(steps).alias("step"))
+    walked = walked.select("host", "segments", *counts, "step.*")
+    node = ["host", "parent", "branch"]
+    follow = materialize(walked.groupBy(*node, "next").agg(*[F.sum(c).alias(c) for c in counts]), "url_branches").df
+    branches = follow.groupBy(*node).agg(*[F.sum(c).alias(c) for c in counts])
+    parents = follow.groupBy("host", "parent").agg(*[F.sum(c).alias(f"all_{c}") for c in counts])
+    usual = follow.groupBy("host", "parent", "next").agg(F.sum("pages").alias("usual"))
+    shared = F.least(F.col("here") / F.col("pages"), F.col("usual") / F.col("all_pages"))
+    alike = (
+        follow.select(*node, "next", F.col("pages").alias("here"))
+        .join(usual, ["host", "parent", "next"])
+        .join(branches, node)
+        .join(parents, ["host", "parent"])
+        .groupBy(*node)
+        .agg(
+            F.sum(shared).alias("built"),
+            F.first(F.abs(F.try_divide("bad", "labelled") - F.try_divide("all_bad", "all_labelled"))).alias("apart"),
         )
-        named = branches.join(parents, ["host", "template"]).select(*branch, name.alias("name"))
-        named = named.withColumnsRenamed({c: f"_{c}" for c in branch})
-        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in branch]
-        tree = tree.join(named, same[0] & same[1] & same[2]).withColumn("template", F.concat_ws("/", "template", "name"))
-        tree = materialize(tree.drop("segment", "name", *[f"_{c}" for c in branch]), "url_tree").df
-    return tree
+        .select(*node, ((F.col("built") >= likeness) & (F.coalesce("apart", F.lit(0.0)) <= 1 - likeness)).alias("alike"))
+    )
+    name = F.when(F.col("alike"), "?").otherwise(F.col("segment"))
+    named = (
+        walked.join(alike, node)
+        .groupBy("host", "segments")
+        .agg(F.array_sort(F.collect_list(F.struct("level", name.alias("name")))).alias("names"))
+        .select("host", "segments", F.array_join(F.transform("names", lambda n: n["name"]), "/").alias("template"))
+    )
+    return paths.join(named, ["host", "segments"], "left").withColumn("template", F.coalesce("template", F.lit("")))
 
 
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
-    depth: int = 3,
-    most_children: int = 200,
-    deviation: float = 2.0,
+    likeness: float = 0.8,
     prior_pages: float = 5.0,
     reject_purity: float = 0.8,
 ) -> DataFrame:
@@ -82,13 +101,13 @@ def judge_urls(
     paths alone say nothing about their neighbours.
 
     A null address, or one without ``://``, has an empty host and path and is judged
-    like any other.  Repeated rows each count and each get a row; other columns are
+    like any other; long paths are read whole.  Repeated rows each count and each get a row; other columns are
     ignored; an empty table gives no rows.
     """
     url = F.coalesce("url", F.lit(""))
     # Numbers and long mixed codes name single pages, not kinds of page.
     shaped = F.transform(
-        F.slice(F.split(F.col("path"), "/"), 2, depth), lambda s: F.when(s.rlike(r"[0-9]|^.{40,}$"), "*").otherwise(s)
+        F.filter(F.split(F.col("path"), "/"), lambda s: s != ""), lambda s: F.when(s.rlike(r"[0-9]|^.{40,}$"), "*").otherwise(s)
     )
     read = (
         pages.select("page_id", url.alias("url"))
@@ -101,7 +120,7 @@ def judge_urls(
     counts = read.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("bad")
     )
-    tree = template_tree(counts, depth, most_children, deviation)
+    tree = materialize(template_tree(materialize(counts, "url_paths").df, likeness), "url_tree").df
     corpus = tree.agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")).first()
     overall = corpus["bad"] / corpus["labelled"] if corpus["labelled"] else 0.0
     purity = (F.col("bad") + prior_pages * overall) / (F.col("labelled") + prior_pages)

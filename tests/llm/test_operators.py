@@ -264,3 +264,17 @@ def test_url_verdicts_do_not_depend_on_the_number_of_pages(spark):
         pages = [(i, f"http://small.net/{path}") for i, path in enumerate(paths * times)]
         found = urls.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string"), rules).collect()
         assert {r["path"] for r in found if r["verdict"] == "allow"} == {"/de/a", "/de/b"}
+
+
+def test_urls_of_a_branch_built_like_blocked_ones(spark):
+    # Invented sites: /de/ is built like the blocked /es/ and /fr/, /tools/ is not.
+    rules = [("block", "net", "/es/"), ("block", "net", "/fr/")]
+    paths = [f"{s}/{kind}/deep/down/{i}" for s in ("es", "fr", "de") for kind in ("news", "shop") for i in range(10 if s != "de" else 5)]
+    paths += [f"tools/{name}" for name in ("mail", "clock", "map")]
+    for times in (1, 10):
+        pages = [(i, f"http://site.net/{path}") for i, path in enumerate(paths * times)]
+        found = urls.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string"), rules).collect()
+        assert len(found) == len(pages)
+        assert {r["path"].split("/")[1] for r in found if r["verdict"] == "allow"} == {"tools"}
+    nothing = spark.createDataFrame([], "page_id bigint, url string")
+    assert urls.judge_urls(nothing, rules).count() == 0
