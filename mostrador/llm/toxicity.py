@@ -2,8 +2,10 @@
 
 Two words are alike if they share many subsequences of four letters, each worth less
 the more it is spread out.  An insult with letters inserted, dropped or inflected still
-shares most of them.  The machine is trained on the words of labelled texts, through
-the kernel's values against a set of landmark words (the Nyström approximation).  Since
+shares most of them.  The machine is trained on labelled texts, word by word, through
+the kernel's values against a set of landmark words (the Nyström approximation).  At first
+every word has the label of the texts it stands in; then only those words of toxic texts
+stay toxic that the machine itself finds so, and it is trained again.  Since
 the kernel sums over subsequences, the trained machine folds into one weight for each
 subsequence, and scoring a word takes a few dozen table look-ups.
 
@@ -13,7 +15,6 @@ A text is as toxic as its most toxic word.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -134,15 +135,11 @@ def kernel_features(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarra
 
 
 def train_machine(
-    features: np.ndarray, toxic: np.ndarray, worth: np.ndarray, penalty: float = 0.1, rounds: int = 30
+    features: np.ndarray, toxic: np.ndarray, cost: np.ndarray, penalty: float = 0.1, rounds: int = 30
 ) -> np.ndarray:
-    """Weights, then the offset, of a linear machine with squared hinge loss, by Newton's method.
-
-    ``worth`` says how much each row counts; both classes count the same in total.
-    """
-    x = np.hstack([features, np.ones((len(features), 1))])
+    """Weights, then the offset, of a linear machine with squared hinge loss, by Newton's method."""
+    x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
     y = np.where(toxic, 1.0, -1.0)
-    cost = 500 * worth / np.where(toxic, worth[toxic].sum(), worth[~toxic].sum())
     w = np.zeros(x.shape[1])
     ridge = np.eye(len(w)) * penalty
     ridge[-1, -1] = 1e-6
@@ -156,65 +153,88 @@ def train_machine(
     return w
 
 
-def telling_words(toxic: list[list[str]], clean: list[list[str]]) -> Counter[str]:
-    """Words of toxic texts that mark them as such, by themselves or by how they begin.
-
-    A beginning tells if so many toxic texts and practically no clean ones have it that
-    this is unlikely for any beginning by chance.  Returns in how many texts each word is.
+def fold(landmarks: Sequence[str], share: np.ndarray, offset: float) -> Model:
+    """The machine with the given share of each landmark, as one weight for each subsequence."""
+    weights, norms = np.zeros(BASE**4), np.full(len(landmarks), 1e-9)
+    for _, there, worth in subsequences(landmarks):
+        norms += worth**2 * there.sum(axis=1)
+    for number, there, worth in subsequences(landmarks):
+        row, _ = np.nonzero(there)
+        np.add.at(weights, number[there], worth * (share / np.sqrt(norms))[row])
+    return Model(weights.astype(np.float32), offset, 1.0, 0.0)
+
+
+def train(
+    toxic: list[str],
+    clean: list[str],
+    landmarks: int = 400,
+    most_words: int = 6_000,
+    passes: int = 3,
+    sure: float = 0.4,
+    cost: float = 200.0,
+    seed: int = 5,
+) -> Model:
+    """Train on texts; with nothing to learn from, every text gets the same low score.
+
+    A word counts by the share of toxic and of clean texts that it stands in, so one that
+    is as common in both teaches nothing, and one seen in a single text very little.  After
+    each of ``passes`` trainings only words with a margin above ``sure`` keep the label of their toxic
+    texts.  Every fifth text is left out and sets the final odds.  The machine learns from up to ``most_words`` words of toxic texts, the most frequent ones, and from
+    as many random and as many hard words of clean texts.
     """
-    begins = lambda words: {w[:n] for w in words for n in (4, 5, 6, len(w)) if 4 <= n <= len(w)}
-    bad, good = Counter(), Counter()
-    for words in toxic:
-        bad.update(begins(words))
-    for words in clean:
-        good.update(begins(words))
-    surprise = np.log((len(toxic) + len(clean)) / max(len(toxic), 1))
-    needed = np.log(10 * max(len(bad), 1)) / max(surprise, 1e-9)
-    telling = {b for b, n in bad.items() if n >= min(needed, 0.5 * len(toxic)) and good[b] <= 0.02 * n}
-    return Counter(w for words in toxic for w in words if begins([w]) & telling)
-
-
-def train(toxic: list[str], clean: list[str], landmarks: int = 400, negatives: int = 20_000, seed: int = 5) -> Model:
-    """Train on texts; with nothing to learn from, every text gets the same low score."""
     rng = np.random.default_rng(seed)
-    shared: dict[str, str] = {}  # one copy of each word
-    clean_of = lambda text: sorted(shared.setdefault(w, w) for w in {re.sub(r"^\W+|\W+$", "", w) for w in units(text)} - {""})
-    bad, good = [clean_of(t) for t in toxic], [clean_of(t) for t in clean]
-    found = telling_words(bad, good)
-    positive = sorted(found)
-    harmless = sorted({w for words in good for w in words} - set(positive))
-    if not positive or not harmless:
-        return Model(np.zeros(BASE**4, np.float32), -1.0, 1.0, -2.0)
-    pick = lambda words, n: [words[i] for i in sorted(rng.permutation(len(words))[:n])]
-    positive = [word for word, _ in found.most_common(negatives // 2)]
-    # The same words with a letter pushed in, as people write them to get past filters.
-    varied = [w[:i] + chr(97 + x) + w[i:] for w in positive for i, x in [(rng.integers(2, len(w)), rng.integers(26))]]
-    counts = np.array([found[w] for w in positive], float)
-    negative = pick(harmless, negatives // 2)
-    model = None
-    for _ in range(3):
-        chosen = positive[: landmarks // 4] + pick(positive[landmarks // 4 :], landmarks // 4) + pick(negative, landmarks // 2)
-        words = positive + varied + negative
-        worth = np.concatenate([counts, counts / 4, np.ones(len(negative))])
+    numbers: dict[str, int] = {}
+
+    def read(text: str) -> np.ndarray:
+        found = {re.sub(r"^\W+|\W+$", "", w) for w in units(text)} - {""}
+        return np.array([numbers.setdefault(w, len(numbers)) for w in sorted(found)], np.int32)
+
+    bad, good = [read(t) for t in toxic], [read(t) for t in clean]
+    left_out = bad[::5] + good[::5]
+    is_bad = np.arange(len(left_out)) < len(bad[::5])
+    bad, good = ([text for i, text in enumerate(texts) if i % 5] for texts in (bad, good))
+    words = list(numbers)
+    in_texts = lambda texts: np.bincount(np.concatenate([np.empty(0, np.int32), *texts]), minlength=len(words))
+    pick = lambda some, n: some[np.sort(rng.permutation(len(some))[:n])]
+    in_good = in_texts(good)
+    harmless = np.flatnonzero(in_good)
+
+    def learn(labelled: np.ndarray, texts: int, hardest: np.ndarray, varied: bool) -> tuple[Model, np.ndarray]:
+        """A machine for words labelled toxic in so many of ``texts`` texts, and every word's margin."""
+        positive = np.flatnonzero(labelled)
+        positive = positive[np.argsort(-labelled[positive], kind="stable")][:most_words]
+        negative = np.unique(np.concatenate([pick(harmless, most_words), hardest, positive[in_good[positive] > 0]]))
+        # Words that toxic texts have more often than chance would give make the best landmarks.
+        expected = (labelled + in_good)[positive] * texts / (texts + len(good))
+        striking = positive[np.argsort((expected - labelled[positive]) / np.sqrt(expected + 1), kind="stable")]
+        marks = [striking[: landmarks // 4], pick(striking[landmarks // 4 :], landmarks // 4), pick(negative, landmarks // 2)]
+        chosen = [words[i] for i in np.unique(np.concatenate(marks))]
+        # The same words with a letter pushed in, as people write them to get past filters.
+        longer = [i for i in positive if varied and len(words[i]) > 2]
+        places = [rng.integers(1, len(words[i])) for i in longer]
+        pushed = [words[i][:at] + chr(97 + rng.integers(26)) + words[i][at:] for i, at in zip(longer, places)]
+        rows = [words[i] for i in positive] + pushed + [words[i] for i in negative]
+        is_toxic = np.arange(len(rows)) < len(positive) + len(pushed)
+        counts = np.concatenate([labelled[positive], labelled[np.array(longer, int)] / 4, in_good[negative]])
         values, vectors = np.linalg.eigh(kernel_features(chosen, chosen).astype(float))
         root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-        w = train_machine(kernel_features(words, chosen) @ root, np.arange(len(words)) < 2 * len(positive), worth)
-        share = root @ w[:-1]
-        weights, norms = np.zeros(BASE**4), np.full(len(chosen), 1e-9)
-        for _, there, worth in subsequences(chosen):
-            norms += worth**2 * there.sum(axis=1)
-        for number, there, worth in subsequences(chosen):
-            row, _ = np.nonzero(there)
-            np.add.at(weights, number[there], worth * (share / np.sqrt(norms))[row])
-        model = Model(weights.astype(np.float32), float(w[-1]), 1.0, 0.0)
+        w = train_machine(kernel_features(rows, chosen) @ root, is_toxic, cost * counts / np.where(is_toxic, texts, len(good)))
+        model = fold(chosen, root @ w[:-1], float(w[-1]))
+        return model, np.concatenate([model.margins(words[i : i + 20_000]) for i in range(0, len(words), 20_000)])
+
+    in_bad = in_texts(bad)
+    if not in_bad.any() or not len(harmless):
+        return Model(np.zeros(BASE**4, np.float32), -1.0, 1.0, -2.0)
+    labelled, hardest = in_bad, harmless[:0]
+    for turn in range(passes):
+        model, margins = learn(labelled, len(bad), hardest, varied=turn > 0)
+        labelled = np.where(margins > sure, in_bad, 0)
+        if not labelled.any():
+            break
         # The harmless words it takes for insults teach it most.
-        margins = np.concatenate([model.margins(harmless[i : i + 20_000]) for i in range(0, len(harmless), 20_000)])
-        hardest = [harmless[i] for i in np.argsort(-margins)[: negatives // 2]]
-        negative = sorted({*pick(negative, negatives // 2), *hardest})
-    known = dict(zip(harmless, margins)) | dict(zip(positive, model.margins(positive)))
-    # Telling words beyond the number trained on are left out here; their texts have others.
-    worst = np.array([max((known.get(w, -2.0) for w in words), default=-2.0) for words in bad + good])
-    slope, intercept = _fit_odds(worst, np.arange(len(worst)) < len(bad))
+        hardest = harmless[np.argsort(-margins[harmless], kind="stable")[:most_words]]
+    worst = np.array([margins[text].max() if len(text) else -2.0 for text in left_out])
+    slope, intercept = _fit_odds(worst, is_bad)
     return Model(model.weights, model.offset, slope, intercept)
 
 
@@ -250,7 +270,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_cl
 def score_texts(documents: DataFrame, model: Model, kept_words: int = 400_000) -> DataFrame:
     """Add ``toxicity``, between 0 and 1, to every document.
 
-    Null and empty texts score as texts without a toxic word.  Equal texts score the
+    Null and empty texts score as texts without a toxic word; long ones are read whole.  Equal texts score the
     same.  Other columns are kept, except for one named ``toxicity``, which is replaced.
     An empty table stays empty.
     """

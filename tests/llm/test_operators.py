@@ -243,6 +243,17 @@ def test_toxicity_tolerates_changed_insults(spark, docs, rows, nothing):
     assert toxicity.score_texts(nothing, model).count() == 0
 
 
+def test_toxicity_learns_short_insults_from_whole_texts():
+    # Invented texts; "zug" is a made-up insult among words that toxic and clean texts share.
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghilmnoprst", k=rng.randrange(2, 8))) for _ in range(500)]
+    text = lambda *more: " ".join([*rng.choices(vocabulary, k=40), *more])
+    model = toxicity.train([text("zug") for _ in range(60)], [text() for _ in range(240)])
+    score = lambda text: model.probability(model.margins(toxicity.units(text)).max())
+    assert min(score(text("zug")) for _ in range(40)) > 0.5
+    assert np.mean([score(text()) > 0.3 for _ in range(100)]) < 0.05
+
+
 def test_url_rules_and_templates(spark):
     rules = [("allow", "com", "/"), ("block", "a.com", "/x/")]
     pages = [(1, "http://A.com/x/1"), (2, "http://b.com/x/1?q"), (3, None), (4, "http://xa.com/x/"), (5, "http://c.org/p#f")]
