@@ -153,7 +153,6 @@ def revealing_words(documents: DataFrame, mentions: DataFrame, generalise: float
     spread = (
         corpus.join(repeated.select("_text", "copies"), "_text", "left")
         .select(F.explode(letters).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
-        .join(pairs.select("word").distinct(), "word", "left_semi")
         .groupBy("word")
         .agg(F.round(F.sum("part")).alias("n_corpus"))
     )
