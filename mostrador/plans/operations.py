@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import text_key
+from ..operators.joins import tasks_for
 
 # Order states whose orders should carry an invoice and a shipment.
 DOCUMENTED_STATES = ["confirmado", "en transito", "entregado"]
@@ -31,12 +32,12 @@ CENT = 0.01
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """Order lines with exact copies removed, partitioned by order id."""
-    return order_lines.repartition("order_id").distinct()
+    return order_lines.repartition(tasks_for(order_lines), "order_id").distinct()
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
     """Payments once per payment id (copies are exact), partitioned by invoice id."""
-    return payments.repartition("invoice_id").distinct()
+    return payments.repartition(tasks_for(payments), "invoice_id").distinct()
 
 
 def invoice_reconciliation(invoices: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -366,7 +367,9 @@ def unallocated_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     on which many invoices are open is spread over many tasks.
     """
     cents = lambda amount: F.round(amount * 100).cast("bigint")
-    stray = payments.distinct().join(invoices.select("invoice_id"), "invoice_id", "left_anti")
+    # Dealt by their own id, since many name no invoice at all.
+    once = payments.repartition(tasks_for(payments), "payment_id").distinct()
+    stray = once.join(invoices.select("invoice_id"), "invoice_id", "left_anti")
     stray = stray.select("payment_id", "payment_date", "amount", cents(F.col("amount")).alias("cents"))
     open_invoices = invoice_balances(invoices, payments).where(F.col("balance") > 0)
     nothing = F.lit(None).cast("bigint")
@@ -420,7 +423,7 @@ def order_process_paths(
             "order_id", F.struct(F.col(date).alias("day"), F.lit(ORDER_EVENTS.index(kind)).alias("kind")).alias("event")
         )
 
-    paid = payments.distinct().join(invoices.select("invoice_id", "order_id"), "invoice_id")
+    paid = distinct_payments(payments).join(invoices.select("invoice_id", "order_id"), "invoice_id")
     happened = (
         events(invoices, "invoice_date", "invoiced")
         .unionByName(events(shipments, "ship_date", "shipped"))

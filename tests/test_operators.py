@@ -74,3 +74,27 @@ def test_dense_keys_shuffle_the_rows_once(spark):
     # What is left to do reads the stored ranges; only their row counts are exchanged.
     assert not [part for part in plan.split("Exchange")[1:] if "wide" in part.splitlines()[0]]
     assert "hashpartitioning(id" not in plan and keyed.where("k <> id + 1").count() == 0
+
+
+def test_joins_of_more_rows_take_more_tasks(spark, monkeypatch):
+    from mostrador.operators import joins
+    from mostrador.plans.operations import distinct_lines, distinct_payments
+    from mostrador.sources.tables import Sources
+    from mostrador.plans.warehouse import Warehouse
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    ids = spark.range(1_000)
+    frames = {
+        "sales_orders": ids.selectExpr("id as order_id", "date'2024-01-01' as order_date", "id as customer_id"),
+        "order_lines": ids.selectExpr("id as line_id", "id as order_id", "id as product_id", "1 as quantity", "2 as unit_price"),
+        "shipments": ids.selectExpr("id as shipment_id", "id as order_id"),
+        "customers": ids.selectExpr("id as customer_id", "'Ana' as name"),
+        "purchase_lines": ids.selectExpr("id as line_id", "id as product_id", "1 as unit_cost"),
+        "payments": ids.selectExpr("id as payment_id", "id as invoice_id"),
+    }
+    sources = Sources.from_frames(spark, frames)
+    assert distinct_lines(sources["order_lines"]).rdd.getNumPartitions() == 100
+    assert distinct_payments(sources["payments"]).rdd.getNumPartitions() == 100
+    fact = Warehouse(sources).fact_sales
+    assert fact.rdd.getNumPartitions() == 100
+    assert fact.count() == 1_000
