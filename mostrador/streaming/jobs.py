@@ -3,11 +3,12 @@
 All read Parquet file streams (one or more files per micro-batch, in
 arrival order) and write through ``foreachBatch`` into tables from
 ``streaming.tables``, whose per-batch commit records make a replayed batch
-change nothing.  Streaming state (deduplication keys, join buffers,
-per-key aggregates) lives in the checkpoint location, so a restart resumes
-without loss or double counting.  Lateness is unbounded by design (a line
-may arrive long after its order), so no watermark drops state; on a cluster
-use the RocksDB state store provider for these queries.
+change nothing.  Per-key aggregates live in the checkpoint location, so a restart
+resumes without loss or double counting.  Lateness is unbounded by design (a line
+may arrive long after its order), so nothing that arrived is ever forgotten.  Rows to
+be joined or recognised later are therefore kept in stored tables, of which a batch
+reads the range of ids that it needs; on a cluster use the RocksDB state store
+provider for the aggregates.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ FACT_SCHEMA = (
     "location_id bigint, order_id bigint, quantity int, unit_price double, revenue double, unit_cost double, "
     "margin double, order_status string, delivery_date date, delivery_days int"
 )
+ARRIVED_ORDERS_SCHEMA = "order_id bigint, order_date date"
+ARRIVED_LINES_SCHEMA = "line_id bigint, order_id bigint, revenue decimal(38,2)"
 MONTHLY_SCHEMA = "year int, month int, lines bigint, revenue decimal(38,2)"
 LATEST_SHIPMENT_SCHEMA = (
     "order_id bigint, shipment_id bigint, ship_date date, delivery_date date, status string, shipments bigint"
@@ -63,6 +66,22 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return query
 
 
+def _in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows between the lowest and highest ``column`` of ``rows``.
+
+    Ids mostly arrive in order, so the files of most earlier batches hold none of these
+    and are passed over by their statistics.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
+def _first_seen(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each line id of ``lines`` once, unless ``stored`` has it already."""
+    known = _in_range_of(stored, lines, "line_id").select("line_id")
+    return lines.dropDuplicates(["line_id"]).join(known, "line_id", "left_anti")
+
+
 def stream_fact_sales(
     spark: SparkSession,
     lines_path: str,
@@ -116,31 +135,45 @@ def stream_monthly_revenue(
 ) -> KeyedTable:
     """Monthly line count and revenue from two streams joined on order id.
 
-    The stream-stream join buffers both sides without a watermark, so a
-    line meets its order whichever arrives first.  Each micro-batch's newly
-    joined lines are summed per month and added to the totals that the batches
-    before it left; only months with new lines are written.
+    Both sides are kept in stored tables, so a line meets its order whichever arrives
+    first: a micro-batch joins its lines to all orders so far, and its orders to the
+    lines that came before it.  These newly joined lines are summed per month and added
+    to the totals that the batches before it left; only months with new lines are written.
     """
+    is_line, nothing = F.col("line_id").isNotNull(), F.lit(None)
     orders = (
         read_stream(spark, orders_path, "sales_orders", files_per_batch)
-        .where(F.col("order_date").isNotNull())
-        .select("order_id", "order_date")
+        .where(F.col("order_date").isNotNull() & F.col("order_id").isNotNull())
+        .select("order_id", "order_date", nothing.cast("bigint").alias("line_id"), nothing.cast("decimal(38,2)").alias("revenue"))
     )
     lines = (
         read_stream(spark, lines_path, "order_lines", files_per_batch)
-        .where(F.col("unit_price").isNotNull() & F.col("order_id").isNotNull())
-        .dropDuplicates(["line_id"])
-        .select("line_id", "order_id", "quantity", "unit_price")
+        .where(F.col("unit_price").isNotNull() & F.col("order_id").isNotNull() & is_line)
+        .select(
+            "order_id",
+            nothing.cast("date").alias("order_date"),
+            "line_id",
+            (F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"),
+        )
     )
-    joined = lines.join(orders, "order_id")
+    seen_orders = AppendTable(spark, f"{out}/orders", ARRIVED_ORDERS_SCHEMA, snapshot_every=20)
+    seen_lines = AppendTable(spark, f"{out}/lines", ARRIVED_LINES_SCHEMA, snapshot_every=20)
     totals = KeyedTable(spark, out, MONTHLY_SCHEMA, ["year", "month"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(
-            F.year("order_date").alias("year"), F.month("order_date").alias("month")
-        ).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"),
+        seen_orders.write_batch(batch.where(~is_line).select("order_id", "order_date"), batch_id)
+        arrived = batch.where(is_line).select("line_id", "order_id", "revenue")
+        seen_lines.write_batch(_first_seen(arrived, seen_lines.read(before=batch_id)), batch_id)
+        all_orders, all_lines = seen_orders.read(before=batch_id + 1), seen_lines.read(before=batch_id + 1)
+        now = F.col("_batch") == batch_id
+        new_orders, new_lines = all_orders.where(now), all_lines.where(now)
+        old_lines = _in_range_of(all_lines.where(~now), new_orders, "order_id")
+        joined = (
+            new_lines.join(_in_range_of(all_orders, new_lines, "order_id").drop("_batch"), "order_id")
+            .unionByName(old_lines.join(new_orders.drop("_batch"), "order_id"))
+        )
+        delta = joined.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
         )
         so_far = totals.current(before=batch_id).withColumnsRenamed({"lines": "old_lines", "revenue": "old_revenue"})
         month_totals = delta.join(so_far, ["year", "month"], "left").select(
@@ -151,7 +184,7 @@ def stream_monthly_revenue(
         )
         totals.write_batch(month_totals, batch_id)
 
-    _run(joined.writeStream.foreachBatch(write), checkpoint, available_now)
+    _run(orders.unionByName(lines).writeStream.foreachBatch(write), checkpoint, available_now)
     return totals
 
 

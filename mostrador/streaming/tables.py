@@ -11,8 +11,9 @@ read all of them in a single scan, so:
 
 ``AppendTable`` reads the rows of all batches.  ``KeyedTable`` keeps, for each key,
 the row from the highest batch id (merge on read); batch ``-1`` can hold an initial
-snapshot.  Every ``snapshot_every`` batches it stores its current rows, and readers
-start from there, so reading does not slow down with the table's age.
+snapshot.  Every ``snapshot_every`` batches a table stores its current rows, and readers
+start from there, so reading does not slow down with the table's age.  An ``AppendTable``
+does so only if it is told to.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ LOG_SCHEMA = "batch_id bigint, folder string, snapshot boolean"
 
 
 class AppendTable:
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, snapshot_every: int | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = schema
+        self.snapshot_every = snapshot_every
 
     @property
     def log_path(self) -> str:
@@ -46,6 +48,8 @@ class AppendTable:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         self._commit(df.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")), batch_id, snapshot=False)
+        if self.snapshot_every and len(self.batches()) > self.snapshot_every:
+            self._commit(self._latest(), batch_id, snapshot=True)
 
     def batches(self, before: int | None = None) -> list[tuple[int, str]]:
         """Batch ids and folders to read: the last snapshot, if any, and the batches after it."""
@@ -64,17 +68,14 @@ class AppendTable:
         paths = [f"{self.folder}/{folder}" for _, folder in self.batches(before)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def _latest(self, before: int | None = None) -> DataFrame:
+        return self.read(before)
+
 
 class KeyedTable(AppendTable):
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str], snapshot_every: int = 20):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, snapshot_every)
         self.key = key
-        self.snapshot_every = snapshot_every
-
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        super().write_batch(df, batch_id)
-        if len(self.batches()) > self.snapshot_every:
-            self._commit(self._latest(), batch_id, snapshot=True)
 
     def _latest(self, before: int | None = None) -> DataFrame:
         rows = self.read(before)

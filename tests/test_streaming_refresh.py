@@ -4,6 +4,7 @@ the late-shipment merge equals a full rebuild."""
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -16,7 +17,7 @@ from mostrador.sources.monthly import MonthlyTable
 from mostrador.sources.replaced import publish, stage
 from mostrador.sources.tables import Sources, conform, read_table
 from mostrador.streaming import jobs as sj
-from mostrador.streaming.tables import KeyedTable
+from mostrador.streaming.tables import AppendTable, KeyedTable
 
 
 def rows(df):
@@ -189,3 +190,27 @@ def test_unclear_dates_in_text_columns_are_unknown(spark):
     dates = spark.createDataFrame([("2024",), ("2024-01-31 junk",), ("2024-01-31",), (None,)], "delivery_date string")
     read = conform(dates, "shipments").collect()
     assert [r["delivery_date"] for r in read] == [None, None, dt.date(2024, 1, 31), None]
+
+
+def test_monthly_revenue_keeps_rows_in_tables(spark, tmp_out):
+    """Lines come before or after their order and repeat; no streaming state holds them."""
+    order, line = "order_id bigint, order_date date", "line_id bigint, order_id bigint, product_id bigint, quantity int, unit_price decimal(12,2)"
+    price = Decimal("1.50")
+    for k in range(3):
+        # Order k comes with a line of the next order and, again, a line of the first.
+        spark.createDataFrame([(k, dt.date(2024, 1 + k % 2, 5))], order).coalesce(1).write.parquet(f"{tmp_out}/orders/{k}")
+        lines = [(10 * k + 10, k + 1, 1, 2, price), (5, 0, 1, 1, price)]
+        spark.createDataFrame(lines, line).coalesce(1).write.parquet(f"{tmp_out}/lines/{k}")
+    run = lambda part: sj.stream_monthly_revenue(spark, f"{tmp_out}/orders/{part}", f"{tmp_out}/lines/{part}", f"{tmp_out}/m", f"{tmp_out}/cp")
+    run("[01]")
+    assert rows(sj.monthly_revenue(run("*"))) == [(2024, 1, 2, 4.5), (2024, 2, 1, 3.0)]
+    assert not os.path.exists(f"{tmp_out}/cp/state")
+
+
+def test_append_table_reads_from_its_snapshot(spark, tmp_out):
+    table = AppendTable(spark, tmp_out, "id bigint", snapshot_every=2)
+    for k in range(4):
+        table.write_batch(spark.range(k, k + 1), k)
+    assert [k for k, _ in table.batches()] == [2, 3]
+    assert rows(table.read()) == [(k, k) for k in range(4)]
+    assert rows(table.read(before=2)) == [(0, 0), (1, 1)]
