@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,27 +91,16 @@ def refresh_from_files(spark: SparkSession, files: str, target_folder: str, sep:
 # ------------------------------------------------------------------ export
 
 
-def plain_decimal(x: Column) -> Column:
+@F.arrow_udf(T.StringType())
+def plain_decimal(x: pa.Array) -> pa.Array:
     """The fewest digits that read back to the same double, without exponent and with at
-    least one digit after the point; NULL for values that are no number.
-
-    15 significant digits are enough for most values and 17 for all.
-    """
-    tries = [F.format_string(f"%.{digits - 1}e", x) for digits in (15, 16, 17)]
-    shortest = F.coalesce(*[F.when(text.try_cast("double") == x, text) for text in tries])
-
-    def written_out(text: Column) -> Column:
-        power = F.substring_index(text, "e", -1).cast("int")
-        digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "e", 1), "[-.]", ""), "0+$", "")
-        zeros = lambda n: F.repeat(F.lit("0"), n)
-        padded = F.concat(digits, zeros(F.greatest(power + 2 - F.length(digits), F.lit(0))))
-        split = F.concat_ws(".", F.substring(padded, F.lit(1), power + 1), F.substring(padded, power + 2, F.length(padded)))
-        small = F.concat(F.lit("0."), zeros(-power - 1), digits)
-        return F.concat(F.when(x < 0, "-").otherwise(""), F.when(power < 0, small).otherwise(split))
-
-    # An array of one value holds it, so that its many uses do not format the number again.
-    written = F.get(F.transform(F.array(shortest), written_out), 0)
-    return F.when(x == 0, x.cast("string")).when(~F.isnan(x), written)
+    least one digit after the point; NULL for values that are no number."""
+    text = pc.if_else(pc.is_finite(x), x.cast(pa.string()), pa.scalar(None, pa.string()))
+    text = pc.if_else(pc.match_substring_regex(text, "[.e]"), text, pc.binary_join_element_wise(text, "0", "."))
+    # Only very large and very small values are written with an exponent.
+    long = pc.fill_null(pc.match_substring(text, "e"), False)
+    plain = [np.format_float_positional(v, trim="0") for v in x.filter(long).to_pylist()]
+    return pc.replace_with_mask(text, long, pa.array(plain, pa.string()))
 
 
 def _field(col: str, dtype: T.DataType, timestamp_dates: set[str]) -> F.Column:

@@ -214,3 +214,12 @@ def test_append_table_reads_from_its_snapshot(spark, tmp_out):
     assert [k for k, _ in table.batches()] == [2, 3]
     assert rows(table.read()) == [(k, k) for k in range(4)]
     assert rows(table.read(before=2)) == [(0, 0), (1, 1)]
+
+
+def test_plain_decimals_are_shortest(spark):
+    values = [0.1, 1e7, 1.5e-7, 2e-3, 1e22, 123456789012345680.0, -0.1 - 0.2, 2.0**-30, 0.0, float("nan"), float("inf"), None]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k int, x double").coalesce(1)
+    assert [r[0] for r in df.orderBy("k").select(refresh.plain_decimal("x")).collect()] == [
+        "0.1", "10000000.0", "0.00000015", "0.002", "10000000000000000000000.0", "123456789012345680.0",
+        "-0.30000000000000004", "0.0000000009313225746154785", "0.0", None, None, None,
+    ]
