@@ -140,7 +140,9 @@ def customer_statements(invoices: DataFrame, payments: DataFrame, sales_orders:
     account with a NULL customer id.  They are summed per account and month first, so
     the running balance covers one row per month however busy the account is.
     """
-    owner = invoices.join(sales_orders.select("order_id", "customer_id"), "order_id", "left")
+    tasks = tasks_for(invoices)
+    accounts = sales_orders.select("order_id", "customer_id").repartition(tasks, "order_id")
+    owner = invoices.repartition(tasks, "order_id").join(accounts, "order_id", "left")
     none = F.lit(0).cast("decimal(22,2)")
     invoiced = owner.where(F.col("total").isNotNull()).select(
         "customer_id", F.col("invoice_date").alias("day"), F.col("total").alias("invoiced"), none.alias("paid")
