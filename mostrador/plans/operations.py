@@ -419,6 +419,7 @@ def order_process_paths(
     holds a handful of them, and orders are then counted by path.
     """
     dated = sales_orders.where(F.col("order_date").isNotNull())
+    tasks = tasks_for(sales_orders)
 
     def events(df: DataFrame, date: str, kind: str) -> DataFrame:
         return df.where(F.col(date).isNotNull()).select(
@@ -431,7 +432,9 @@ def order_process_paths(
         .unionByName(events(shipments, "ship_date", "shipped"))
         .unionByName(events(shipments, "delivery_date", "delivered"))
         .unionByName(events(paid, "payment_date", "paid"))
-        .join(dated.select("order_id"), "order_id", "left_semi")
+        .where(F.col("order_id").isNotNull())
+        .repartition(tasks, "order_id")
+        .join(dated.select("order_id").repartition(tasks, "order_id"), "order_id", "left_semi")
         .unionByName(events(dated, "order_date", "ordered"))
     )
     orders = happened.groupBy("order_id").agg(F.sort_array(F.collect_list("event")).alias("events"))
