@@ -93,7 +93,7 @@ def stream_fact_sales(
 ) -> AppendTable:
     """Append fact rows for order lines as they stream in, each line id once.
 
-    Order attributes and product costs come from the other tables as they
+    Lines that came before are recognised by the stored fact itself.  Order attributes and product costs come from the other tables as they
     are, stored once when the stream starts.
     """
     wh = Warehouse(Sources(spark, sources_folder))
@@ -107,10 +107,10 @@ def stream_fact_sales(
     orders = spark.read.schema(sliced.schema).parquet(path)
     costs = wh.cost_lookup()
     table = AppendTable(spark, out, FACT_SCHEMA)
-    lines = read_stream(spark, lines_path, "order_lines", files_per_batch).dropDuplicates(["line_id"])
+    lines = read_stream(spark, lines_path, "order_lines", files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _first_seen(batch, table.read(before=batch_id)).persist()
         wanted = batch.select(slice_of(F.col("order_id")).cast("int")).distinct().collect()
         some = orders.where(F.col("slice").isin([row[0] for row in wanted if row[0] is not None])).drop("slice")
         table.write_batch(sales_lines(batch, some, costs, keep_line_id=True), batch_id)

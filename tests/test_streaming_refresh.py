@@ -39,6 +39,8 @@ def test_fact_stream_with_restart_equals_batch(spark, data_root, tmp_out):
     sj.stream_fact_sales(spark, lines.replace("*", "00[12]"), folder, out, cp)
     table = sj.stream_fact_sales(spark, lines, folder, out, cp)
     assert rows(sj.stored_fact(table)) == rows(jobs.fact_sales_job(spark, folder))
+    # Lines seen before are recognised by the stored fact, not by streaming state.
+    assert not os.path.exists(f"{cp}/state")
 
 
 def test_monthly_revenue_stream_equals_batch(spark, data_root, tmp_out):
