@@ -124,3 +124,9 @@ def test_a_change_set_turns_one_extract_into_the_next(spark):
     assert listed == {1: ("removed", None), 3: ("changed", ["name", "size"]), 4: ("changed", ["size"]), 5: ("added", None)}
     assert set(changes.apply_changes(earlier, found).collect()) == set(later.collect())
     assert changes.table_changes(later, later).count() == 0
+
+
+def test_few_customers_follow_no_sequence(spark):
+    rows = [(customer, product, DAY) for customer in range(1, 5) for product in (1, 2)]
+    bought = spark.createDataFrame(rows, "customer_id bigint, product_id bigint, calendar_date date")
+    assert mining.purchase_sequences(bought).count() == 0
