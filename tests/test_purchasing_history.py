@@ -6,7 +6,9 @@ import decimal
 import pytest
 
 from mostrador.plans import history, models, purchasing
+from mostrador.plans.warehouse import Warehouse
 from mostrador.schemas import TABLES
+from mostrador.sources.tables import Sources
 
 FACT = (
     "line_id bigint, order_id bigint, product_id bigint, quantity int, unit_price double, unit_cost double, "
@@ -88,3 +90,15 @@ def test_segment_margins_add_up(spark):
     segments = spark.createDataFrame([(1, 0), (2, 0)], "customer_id bigint, segment int")
     got = {r["segment"]: tuple(r)[3:7] for r in models.margin_by_customer_segment(fact, segments).collect()}
     assert got == {0: (2, 2, 20.0, 4.0), None: (0, 1, 2.0, 1.0)}
+
+
+def test_dated_sales_need_only_orders_and_lines(spark):
+    day, price = dt.date(2025, 3, 1), decimal.Decimal("2.50")
+    frames = {
+        "sales_orders": spark.createDataFrame([(1, day, 1, 1, "Entregado"), (2, None, 1, 1, None)], TABLES["sales_orders"].schema),
+        "order_lines": spark.createDataFrame([(1, 1, 7, 2, price), (1, 1, 7, 2, price), (2, 2, 7, 1, price), (3, 9, 7, 1, price)], TABLES["order_lines"].schema),
+    }
+    sales = Warehouse(Sources.from_frames(spark, frames)).sales_dated()
+    assert [r.asDict() for r in sales.collect()] == [
+        {"line_id": 1, "order_id": 1, "product_id": 7, "quantity": 2, "unit_price": 2.5, "order_date": day, "order_status": "Entregado"}
+    ]
