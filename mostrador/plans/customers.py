@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import squeeze_spaces, strip_accents, title_words, with_nfc
+from ..operators.joins import broadcast_if_small
 from ..operators.keys import dense_keys
 from ..operators.materialize import materialize
 from ..session import checkpoint_dir
@@ -160,6 +161,9 @@ def customer_identity_components(customers: DataFrame) -> DataFrame:
 
 # Edits that two spellings of a name or an address may be apart.
 MOST_EDITS = 2
+# Records at one address that are compared directly; where there are more, only names that share a part.
+RECORDS_COMPARED = 50
+BUSY_ADDRESSES_BROADCAST = 100_000
 
 
 def compared_text(c):
@@ -203,9 +207,9 @@ def similar_customers(records: DataFrame) -> DataFrame:
     those without a name or an address are left out.
 
     Similar addresses are sought among the distinct ones, through a part that both have.  A
-    record then meets only records at such an address whose names share a part too, so
-    neither a frequent name nor an address of very many customers brings all its records
-    together.  Parts only choose what is compared: no pair is missed.
+    record then meets the records at such an address.  At an address of very many customers
+    it meets only those whose names share a part too, so neither a frequent name nor such an
+    address brings all its records together.  Parts only choose what is compared: no pair is missed.
     """
     texts = materialize(
         records.select("customer_id", compared_text(F.col("name")).alias("name"), compared_text(F.col("address")).alias("address"))
@@ -216,20 +220,29 @@ def similar_customers(records: DataFrame) -> DataFrame:
     near = (
         addresses.withColumn("key", F.explode(_possible_segments(F.col("address"))))
         .join(addresses.select(F.col("address").alias("other"), "digits", F.explode(_segments(F.col("address"))).alias("key")), ["digits", "key"])
-        .select("address", "other")
-        .distinct()
-        .withColumn("address_edits", F.levenshtein("address", "other", MOST_EDITS))
+        .select("address", "other", F.levenshtein("address", "other", MOST_EDITS).alias("address_edits"))
         .where(F.col("address_edits") >= 0)
     )
     # Names are compared from the longer one, so similar addresses are needed both ways.
-    turned = near.select(F.col("other").alias("address"), F.col("address").alias("other"), "address_edits")
-    near = materialize(near.unionByName(turned).distinct(), "similar_addresses").df
-    left = texts.join(near, "address").select(
-        "customer_id", "name", F.col("other").alias("address"), "address_edits", F.explode(_possible_segments(F.col("name"))).alias("key")
-    )
-    right = texts.select(
-        F.col("customer_id").alias("other_id"), F.col("name").alias("other_name"), "address", F.explode(_segments(F.col("name"))).alias("key")
+    way = lambda a, b: F.struct(F.col(a).alias("address"), F.col(b).alias("other"), "address_edits")
+    both_ways = near.select(F.inline(F.array(way("address", "other"), way("other", "address")))).distinct()
+    near = materialize(both_ways, "similar_addresses").df
+    busy = materialize(
+        texts.groupBy("address").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > RECORDS_COMPARED)
+        .select("address", F.lit(True).alias("busy")),
+        "busy_addresses",
     )
+
+    def keyed(people: DataFrame, parts) -> DataFrame:
+        """``people`` once for each of ``parts`` at busy addresses, and once at all others."""
+        whole = F.array(F.struct(F.lit(0).alias("size"), F.lit(0).alias("part"), F.lit("").alias("piece")))
+        marked = people.join(broadcast_if_small(busy.df, busy.rows, BUSY_ADDRESSES_BROADCAST), "address", "left")
+        return marked.withColumn("key", F.explode(F.when(F.col("busy"), parts).otherwise(whole))).drop("busy")
+
+    nearby = texts.join(near, "address").select("customer_id", "name", F.col("other").alias("address"), "address_edits")
+    left = keyed(nearby, _possible_segments(F.col("name")))
+    others = texts.select(F.col("customer_id").alias("other_id"), F.col("name").alias("other_name"), "address")
+    right = keyed(others, _segments(F.col("other_name")))
     return (
         left.join(right, ["address", "key"])
         .where(F.col("customer_id") != F.col("other_id"))

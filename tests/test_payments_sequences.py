@@ -130,3 +130,11 @@ def test_few_customers_follow_no_sequence(spark):
     rows = [(customer, product, DAY) for customer in range(1, 5) for product in (1, 2)]
     bought = spark.createDataFrame(rows, "customer_id bigint, product_id bigint, calendar_date date")
     assert mining.purchase_sequences(bought).count() == 0
+
+
+def test_similar_customers_at_a_busy_address(spark):
+    crowd = [(i, f"Cliente numero {i:03d}", "Calle Larga 100, Puerto") for i in range(1, 61)]
+    rows = [*crowd, (900, "Cliente numero 007", "Calle Larga 100, Puerta")]
+    got = customers.similar_customers(spark.createDataFrame(rows, "customer_id bigint, name string, address string"))
+    expected = {(a, b) for (a, m, _), (b, n, _) in combinations(rows, 2) if _edits(m, n) <= 2}
+    assert {(r["customer_a"], r["customer_b"]) for r in got.collect()} == expected
