@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import text_key
 from ..operators.joins import tasks_for
+from ..operators.materialize import materialize
 
 # Order states whose orders should carry an invoice and a shipment.
 DOCUMENTED_STATES = ["confirmado", "en transito", "entregado"]
@@ -369,20 +370,30 @@ def unallocated_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     on which many invoices are open is spread over many tasks.
     """
     cents = lambda amount: F.round(amount * 100).cast("bigint")
-    # Dealt by their own id, since many name no invoice at all.
-    once = payments.repartition(tasks_for(payments), "payment_id").distinct()
-    stray = once.join(invoices.select("invoice_id"), "invoice_id", "left_anti")
-    stray = stray.select("payment_id", "payment_date", "amount", cents(F.col("amount")).alias("cents"))
-    open_invoices = invoice_balances(invoices, payments).where(F.col("balance") > 0)
+    tasks = tasks_for(payments)
+    # Those that name no invoice are dealt by their own id, since they may be many.
+    nameless = payments.where(F.col("invoice_id").isNull()).repartition(tasks, "payment_id").distinct()
+    known = invoices.select("invoice_id").repartition(tasks, "invoice_id")
+    unknown = distinct_payments(payments).where(F.col("invoice_id").isNotNull()).join(known, "invoice_id", "left_anti")
+    stray = materialize(
+        nameless.unionByName(unknown).select("payment_id", "payment_date", "amount", cents(F.col("amount")).alias("cents")),
+        "stray_payments",
+    ).df
+    open_invoices = materialize(
+        invoice_balances(invoices, payments).where(F.col("balance") > 0).select("invoice_id", "invoice_date", "balance"),
+        "open_invoices",
+    ).df
     nothing = F.lit(None).cast("bigint")
     events = open_invoices.select(
         cents(F.col("balance")).alias("cents"), F.col("invoice_date").alias("day"), "invoice_id", nothing.alias("payment_id")
     ).unionByName(stray.select("cents", F.col("payment_date").alias("day"), nothing.alias("invoice_id"), "payment_id"))
+    dealt = tasks_for(events)
     days = Window.partitionBy("cents").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     heights = (
         events.groupBy("cents", "day")
         .agg(F.count("invoice_id").alias("opened"), F.count("payment_id").alias("paid"))
         .withColumn("change", F.col("opened") - F.col("paid"))
+        .repartition(dealt, "cents")
         .withColumn("total", F.sum("change").over(days))
         .withColumn("height", F.col("total") - F.least(F.min("total").over(days), F.lit(0)))
         .select("cents", "day", "opened", F.coalesce(F.lag("height").over(Window.partitionBy("cents").orderBy("day")), F.lit(0)).alias("before"))
@@ -391,12 +402,14 @@ def unallocated_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     is_invoice = F.col("invoice_id").isNotNull()
     in_day = Window.partitionBy("cents", "day", is_invoice).orderBy(F.desc("invoice_id"), "payment_id")
     place = F.row_number().over(in_day)
-    levelled = events.withColumn("place", place).join(heights, ["cents", "day"]).withColumn(
+    placed = events.repartition(dealt, "cents", "day").withColumn("place", place)
+    levelled = placed.join(heights, ["cents", "day"]).withColumn(
         "level", F.col("before") + F.when(is_invoice, F.col("place")).otherwise(F.col("opened") - F.col("place") + 1)
     )
     level = Window.partitionBy("cents", "level").orderBy("day", F.desc(is_invoice))
     settled = (
         levelled.where(F.col("level") > 0)
+        .repartition(dealt, "cents", "level")
         .withColumns({"settles": F.lag("invoice_id").over(level), "invoice_day": F.lag("day").over(level)})
         .where(F.col("payment_id").isNotNull())
         .select("payment_id", F.col("settles").alias("invoice_id"), F.datediff("day", "invoice_day").alias("days"))

@@ -138,3 +138,11 @@ def test_similar_customers_at_a_busy_address(spark):
     got = customers.similar_customers(spark.createDataFrame(rows, "customer_id bigint, name string, address string"))
     expected = {(a, b) for (a, m, _), (b, n, _) in combinations(rows, 2) if _edits(m, n) <= 2}
     assert {(r["customer_a"], r["customer_b"]) for r in got.collect()} == expected
+
+
+def test_open_invoices_are_stored_before_payments_are_matched(spark):
+    invoices = spark.createDataFrame([(1, 1, DAY, Decimal("5.00"))], TABLES["invoices"].schema)
+    payments = spark.createDataFrame([(1, None, DAY, Decimal("5.00"), None)], TABLES["payments"].schema)
+    matched = operations.unallocated_payments(payments, invoices)
+    assert [tuple(r) for r in matched.collect()] == [(1, DAY, 5.0, 1, 0)]
+    assert all("stray_payments" in f or "open_invoices" in f for f in matched.inputFiles())
