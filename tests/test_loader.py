@@ -3,7 +3,7 @@ rerun after an interruption stores every row exactly once."""
 
 import os
 
-from mostrador.sources.files import ManifestEntry, Store, load_operational_files, stored_row_counts
+from mostrador.sources.files import ManifestEntry, Store, default_manifest, independent_runs, load_operational_files, stored_row_counts
 
 CATEGORIES = "﻿category_id,name\n1,Audio\n2,\"Video, TV\"\n3,\"Dice \"\"hola\"\"\"\n4,\"\"\n5,Tés\n"
 EMPLOYEES = "employee_id,name,job_title,hire_date\n1,Eva,,2020-01-31\n2,Juan,Vendedor,2021-02-03\n"
@@ -109,3 +109,10 @@ def test_quoted_line_breaks_are_kept(spark, tmp_out):
     assert report(spark, manifest, store) == {"categories": ("loaded", 2)}
     names = {r["category_id"]: r["name"] for r in Store(spark, store).table("categories").collect()}
     assert names == {1: "Audio\ny video", 2: "Redes"}
+
+
+def test_files_load_together_unless_their_tables_refer_to_each_other():
+    runs = [[e.table for e in run] for run in independent_runs(default_manifest("files"))]
+    assert [len(run) for run in runs] == [4, 3, 4, 1]
+    twice = [ManifestEntry("categories", 1, "a.csv"), ManifestEntry("categories", 1, "b.csv"), ManifestEntry("products", 1, "c.csv")]
+    assert independent_runs(twice) == [[entry] for entry in twice]
