@@ -76,8 +76,8 @@ def refresh_warehouse(
 def refresh_from_files(spark: SparkSession, files: str, target_folder: str, sep: str = ",") -> DataFrame:
     """Rebuild and replace the warehouse tables from one ``<table>.csv`` per source table.
 
-    Returns the stored fact.  A file with line breaks inside its fields cannot be split
-    among tasks, so each file is read once and stored.
+    Returns the stored fact.  Parsing text costs more than reading a stored table, so each
+    file is read once and stored.
     """
     read = [
         lambda t=table: materialize(read_file(spark, f"{files.rstrip('/')}/{t}.csv", t, sep), t).df

@@ -3,7 +3,15 @@ rerun after an interruption stores every row exactly once."""
 
 import os
 
-from mostrador.sources.files import ManifestEntry, Store, default_manifest, independent_runs, load_operational_files, stored_row_counts
+from mostrador.sources.files import (
+    ManifestEntry,
+    Store,
+    default_manifest,
+    independent_runs,
+    load_operational_files,
+    read_delimited,
+    stored_row_counts,
+)
 
 CATEGORIES = "﻿category_id,name\n1,Audio\n2,\"Video, TV\"\n3,\"Dice \"\"hola\"\"\"\n4,\"\"\n5,Tés\n"
 EMPLOYEES = "employee_id,name,job_title,hire_date\n1,Eva,,2020-01-31\n2,Juan,Vendedor,2021-02-03\n"
@@ -116,3 +124,32 @@ def test_files_load_together_unless_their_tables_refer_to_each_other():
     assert [len(run) for run in runs] == [4, 3, 4, 1]
     twice = [ManifestEntry("categories", 1, "a.csv"), ManifestEntry("categories", 1, "b.csv"), ManifestEntry("products", 1, "c.csv")]
     assert independent_runs(twice) == [[entry] for entry in twice]
+
+
+# Made up for the test: breaks, quotes and separators in every place that a field allows.
+UNTIDY_ADDRESSES = [
+    '"Calle 5,\nMadrid"', '"Av. ""Sol"",\n\n2"', '"\n"', '""', "", '5" de ancho', '"dos\r\nfilas"', '"fin"""', '"""\n"""', "plano",
+    '"a,\n""b"",\n,c"', '"x"y', '"largo\n' + "línea\n" * 40 + '"',
+]
+
+
+def test_files_with_line_breaks_in_fields_are_read_in_parts(spark, tmp_out):
+    header = 'customer_id,name,email,phone,"address\nand city"\n'
+    rows = [f"{i},Ana {i},,{i},{UNTIDY_ADDRESSES[i * i % 13 if i % 2 else i % 13]}\n" for i in range(300)]
+    os.makedirs(f"{tmp_out}/customers.csv")
+    write(f"{tmp_out}/customers.csv", "a.csv", header + "".join(rows[:200]))
+    write(f"{tmp_out}/customers.csv", "b.csv", header + "".join(rows[200:])[:-1])
+    columns = "customer_id string, name string, email string, phone string, address string"
+    whole = spark.read.csv(f"{tmp_out}/customers.csv", columns, header=True, multiLine=True, escape='"', nullValue="\0", emptyValue="")
+    expected = sorted(map(tuple, whole.collect()), key=str)
+    assert len(expected) == 300
+    settings, size = spark._jsc.hadoopConfiguration(), "mapreduce.input.fileinputformat.split.maxsize"
+    try:
+        for part in (61, 200, 1999):
+            settings.set(size, str(part))
+            read = read_delimited(spark, f"{tmp_out}/customers.csv", "customers", multiline=True)
+            assert read.rdd.getNumPartitions() > 5
+            assert read.where("_corrupt_record IS NOT NULL").isEmpty()
+            assert sorted(map(tuple, read.drop("_corrupt_record").collect()), key=str) == expected
+    finally:
+        settings.unset(size)
