@@ -34,7 +34,8 @@ def open_field(sep: str) -> re.Pattern:
 def whole_records(spark: SparkSession, path: str, sep: str = ",") -> RDD[str] | None:
     """Each record of the file or folder of files as one string, headers left out.
 
-    None if a file ends inside a quoted field: its last record has no end to look for.
+    None if a file ends inside a quoted field, since its last record has no end to look for,
+    or if its lines end in a carriage return alone.
     """
     # Only \n ends a line here, so that fields keep their \r.
     lines = spark.sparkContext.newAPIHadoopFile(path, *HADOOP_TEXT, conf={"textinputformat.record.delimiter": "\n"})
@@ -47,16 +48,17 @@ def whole_records(spark: SparkSession, path: str, sep: str = ",") -> RDD[str] |
             return begins_open
         return pattern.match('"_' + line if begins_open else line) is not None
 
-    def outcomes(part: Iterable[tuple[int, str]]) -> Iterator[tuple[bool, bool, bool]]:
-        starts_file, outside, inside = False, False, True
+    def outcomes(part: Iterable[tuple[int, str]]) -> Iterator[tuple[bool, bool, bool, bool]]:
+        starts_file, bare_returns, outside, inside = False, False, False, True
         for position, line in part:
-            starts_file = starts_file or position == 0
+            if position == 0:
+                starts_file, bare_returns = True, "\r" in line[:-1]
             outside, inside = ends_open(line, outside), ends_open(line, inside)
-        yield starts_file, outside, inside
+        yield starts_file, bare_returns, outside, inside
 
     begins_open, is_open = [], False
-    for starts_file, outside, inside in lines.mapPartitions(outcomes).collect():
-        if starts_file and is_open:
+    for starts_file, bare_returns, outside, inside in lines.mapPartitions(outcomes).collect():
+        if bare_returns or (starts_file and is_open):
             return None
         begins_open.append(is_open)
         is_open = inside if is_open else outside

@@ -153,3 +153,11 @@ def test_files_with_line_breaks_in_fields_are_read_in_parts(spark, tmp_out):
             assert sorted(map(tuple, read.drop("_corrupt_record").collect()), key=str) == expected
     finally:
         settings.unset(size)
+
+
+def test_lines_that_end_in_a_carriage_return_alone(spark, tmp_out):
+    path = os.path.join(tmp_out, "categories.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write('category_id,name\r1,"Audio\ry video"\r2,Redes\r')
+    read = read_delimited(spark, path, "categories", multiline=True)
+    assert [r["category_id"] for r in read.collect()] == ["1", "2"]
